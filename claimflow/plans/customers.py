@@ -72,6 +72,17 @@ def from_source_table(changes: DataFrame, table: str = CUSTOMER_SOURCE_TABLE) ->
     return changes.filter(F.col("src_table") == F.lit(table))
 
 
+def version_rows(
+    changes: DataFrame, table: str = CUSTOMER_SOURCE_TABLE, version_time: str = "commit"
+) -> DataFrame:
+    """One version row per change of the source table, deletes flagged; no dedup.
+
+    Row-by-row, so it serves batch and streaming inputs alike.
+    """
+    normalized = normalize_customers(from_source_table(changes, table), version_time)
+    return normalized.withColumn("is_deleted", F.col("op") == F.lit("D")).drop("op", "src_table")
+
+
 def build_versions(
     changes: DataFrame, table: str = CUSTOMER_SOURCE_TABLE, version_time: str = "commit"
 ) -> DataFrame:
@@ -80,8 +91,7 @@ def build_versions(
     Exact repeated deliveries collapse, and among changes of one account in
     the same millisecond the highest ``seq`` wins. Arrival order plays no part.
     """
-    normalized = normalize_customers(from_source_table(changes, table), version_time)
-    versions = normalized.withColumn("is_deleted", F.col("op") == F.lit("D")).drop("op", "src_table")
+    versions = version_rows(changes, table, version_time)
     return latest_per_key(versions, ["account_id", "updated_at"], ["seq"]).select(
         *CUSTOMER_VERSIONS.fieldNames()
     )
