@@ -33,5 +33,16 @@ def read_table(
         reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        if _is_file(spark, path):
+            # A file stream watches a folder: watch the table's folder for this file.
+            folder, name = path.rsplit("/", 1)
+            return reader.option("pathGlobFilter", name).parquet(folder)
         return reader.parquet(path)
     return spark.read.schema(schema).parquet(path)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
