@@ -112,6 +112,21 @@ def enrich(claims: DataFrame, versions: DataFrame, **kw) -> DataFrame:
     return _flatten_enriched(lookup_versions(claims, versions, **kw).filter(_matched()))
 
 
+def version_staleness(claims: DataFrame, versions: DataFrame, **kw) -> DataFrame:
+    """How old the matched customer version was when each enriched claim was submitted."""
+    v = F.col("version")
+    looked = lookup_versions(claims, versions, **kw).filter(_matched())
+    age_us = F.unix_micros(F.col("submitted_at")) - F.unix_micros(v["updated_at"])
+    return looked.select(
+        "claim_id",
+        "account_id",
+        v["seq"].alias("version_seq"),
+        "submitted_at",
+        v["updated_at"].alias("version_time"),
+        (age_us / F.lit(1_000_000.0)).alias("staleness_seconds"),
+    )
+
+
 def unmatched_reason() -> Column:
     """Why the join drops a claim, NULL when it does not."""
     v = F.col("version")

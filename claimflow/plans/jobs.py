@@ -331,6 +331,20 @@ def claim_outcomes_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def claim_version_staleness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per enriched claim, the age of the customer version it was matched to."""
+    return C.version_staleness(_claims(spark, source_dir), _versions(spark, source_dir))
+
+
+def daily_outcome_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims and total loss per UTC day of submission and final outcome."""
+    rows = _outcomes(spark, source_dir).withColumn("day", utc_date("submitted_at"))
+    return rows.groupBy("day", "outcome").agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.sum(F.col("amount_of_loss").cast("long")).alias("total_loss"),
+    )
+
+
 def outcome_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claims and total loss per final outcome."""
     return _outcomes(spark, source_dir).groupBy("outcome").agg(
@@ -409,10 +423,9 @@ def claim_message_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     raw value, to quarantine; the verdict per message is returned.
     """
     (messages,) = _tables(spark, source_dir, "fnol_messages")
-    gated = M.gate(messages)
     base = new_run_dir(spark, "claim_message_gate")
-    M.write_gated(gated, f"{base}/events", f"{base}/quarantine")
-    return gated.select("msg_offset", "ok", *CLAIM_FIELDS, "record_ts")
+    stored = M.write_gated(M.gate(messages), f"{base}/events", f"{base}/quarantine")
+    return stored.select("msg_offset", "ok", *CLAIM_FIELDS, "record_ts")
 
 
 def message_gate_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -105,16 +105,17 @@ def refused_messages(gated: DataFrame) -> DataFrame:
     )
 
 
-def write_gated(gated: DataFrame, events_path: str, quarantine_path: str, mode: str = "append") -> None:
+def write_gated(gated: DataFrame, events_path: str, quarantine_path: str, mode: str = "append") -> DataFrame:
     """Write conforming rows as claim events and refused rows to quarantine.
 
     The gated result is cut from its lineage once (checkpointed to the
-    session's checkpoint directory), so the two writes do not parse the JSON
-    twice.
+    session's checkpoint directory), so the two writes, and the caller's use
+    of the returned copy, do not parse the JSON again.
     """
     stored = gated.checkpoint(eager=True)
     conforming_events(stored).write.mode(mode).parquet(events_path)
     refused_messages(stored).write.mode(mode).parquet(quarantine_path)
+    return stored
 
 
 def gate_summary(gated: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ claims AS (
 ),
 looked AS (
   SELECT c.*, v.account_id AS v_account, v.first_name, v.last_name, v.dob, v.state_of_residence, v.email,
-         v.drivers_license_num, v.policy_expiration_date, v.seq AS v_seq, v.is_deleted
+         v.drivers_license_num, v.policy_expiration_date, v.seq AS v_seq, v.is_deleted,
+         v.updated_at AS v_updated_at
   FROM claims c ASOF LEFT JOIN versions v
     ON c.account_id = v.account_id AND c.submitted_at >= v.updated_at
 ),
