@@ -2,21 +2,28 @@
 
 Each micro-batch, in ``foreachBatch``:
 
-1. appends its versions to the version log, under a folder named by the
-   batch id (a retried batch overwrites its own folder, so it is idempotent);
+1. appends its versions to the version log, under ``batch=<id>/attempt=<uuid>``;
 2. compacts the previous snapshot and the batch into a new snapshot folder
-   for this batch id: per key, the row with the greatest (time, tiebreak);
-   deletes stay in the snapshot as tombstones so an older version arriving
-   later can never bring a deleted row back;
-3. never overwrites the snapshot it reads: it reads the latest earlier one.
-
-Readers take the newest snapshot and drop its tombstones. The compaction is
-a grouped ``max_by`` (partial, map-side), so a busy key is reduced before
-the shuffle.
+   ``batch=<id>/attempt=<uuid>``: per key, the row with the greatest (time,
+   tiebreak); deletes stay in the snapshot as tombstones so an older version
+   arriving later can never bring a deleted row back;
+3. never overwrites anything, least of all the snapshot it reads: it reads
+   a complete attempt of the latest earlier batch.
+
+An attempt is complete when its write committed (``_SUCCESS``). A batch that
+is retried after a failure writes a new attempt; every complete attempt of a
+batch holds the same rows, because a batch's input and the snapshot before
+it are fixed, so readers may take any of them. The version log may hold a
+retried batch twice; compaction is a greatest-per-key, so repeats change
+nothing. Readers take the newest snapshot and drop its tombstones. The
+compaction is a grouped ``max_by`` (partial, map-side), so a busy key is
+reduced before the shuffle.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,22 +31,24 @@ from pyspark.sql.streaming import StreamingQuery
 from claimflow.operators.versions import latest_per_key
 
 
-def _batch_ids(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of the complete snapshot folders under ``root``."""
+def _complete_attempts(spark: SparkSession, root: str) -> dict[int, str]:
+    """Batch id -> folder of one committed attempt, for every batch under ``root``."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(conf)
     if not fs.exists(path):
-        return []
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+        return {}
+    found: dict[int, str] = {}
+    for batch in fs.listStatus(path):
+        name = batch.getPath().getName()
+        if not name.startswith("batch="):
+            continue
+        for attempt in fs.listStatus(batch.getPath()):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")):
+                found[int(name.split("=", 1)[1])] = attempt.getPath().toString()
+                break
+    return found
 
 
 class UpsertSink:
@@ -61,22 +70,23 @@ class UpsertSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{self.log}/batch={batch_id}")
-        logged = spark.read.parquet(f"{self.log}/batch={batch_id}")
-        earlier = [i for i in _batch_ids(spark, self.snapshots) if i < batch_id]
+        attempt = f"batch={batch_id}/attempt={uuid.uuid4().hex}"
+        batch.write.parquet(f"{self.log}/{attempt}")
+        logged = spark.read.parquet(f"{self.log}/{attempt}")
+        earlier = {i: p for i, p in _complete_attempts(spark, self.snapshots).items() if i < batch_id}
         rows = logged
         if earlier:
-            previous = spark.read.parquet(f"{self.snapshots}/batch={earlier[-1]}")
+            previous = spark.read.parquet(earlier[max(earlier)])
             rows = previous.unionByName(logged)
         compacted = latest_per_key(rows, self.keys, self.order)
-        compacted.write.mode("overwrite").parquet(f"{self.snapshots}/batch={batch_id}")
+        compacted.write.parquet(f"{self.snapshots}/{attempt}")
 
     def current(self, spark: SparkSession) -> DataFrame | None:
         """The newest snapshot without tombstones, or None before the first batch."""
-        ids = _batch_ids(spark, self.snapshots)
-        if not ids:
+        done = _complete_attempts(spark, self.snapshots)
+        if not done:
             return None
-        rows = spark.read.parquet(f"{self.snapshots}/batch={ids[-1]}")
+        rows = spark.read.parquet(done[max(done)])
         if self.deleted_col:
             rows = rows.filter(~F.col(self.deleted_col)).drop(self.deleted_col)
         return rows
