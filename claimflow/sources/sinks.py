@@ -23,7 +23,7 @@ def keyed_records(events: DataFrame, key: str = "account_id", time_col: str = "r
     """
     return events.select(
         F.col(key).cast("string").alias("key"),
-        F.to_json(F.struct(*[F.col(c) for c in CLAIM_FIELDS])).alias("value"),
+        F.to_json(F.struct(*[F.col(c) for c in CLAIM_FIELDS]), {"ignoreNullFields": "false"}).alias("value"),
         F.col(time_col).alias("record_ts"),
     )
 

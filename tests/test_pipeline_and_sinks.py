@@ -55,3 +55,21 @@ def test_upsert_sink_order_and_retries(spark):
     sink(late, 1)
     got = {r["account_id"]: r["first_name"] for r in sink.current(spark).collect()}
     assert got == {1: "new", 2: "b"}
+
+
+def test_keyed_records_decode_exactly(spark, sf001):
+    import json
+
+    from claimflow.schemas import CLAIM_FIELDS
+    from claimflow.sources.sinks import keyed_records
+
+    fnol = read_table(spark, sf001, "auto_fnol")
+    rows = fnol.collect()
+    records = keyed_records(fnol).collect()
+    assert len(records) == len(rows)
+    for row, rec in zip(rows, records):
+        assert rec["key"] == str(row["account_id"])
+        decoded = json.loads(rec["value"])
+        assert set(decoded) == set(CLAIM_FIELDS)
+        assert all(decoded[c] == row[c] for c in CLAIM_FIELDS)
+        assert all(type(decoded[c]) is type(row[c]) for c in CLAIM_FIELDS if row[c] is not None)
