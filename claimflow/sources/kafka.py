@@ -39,6 +39,11 @@ def claim_topic_messages(
         .options(**(options or {}))
         .load()
     )
+    return as_messages(raw)
+
+
+def as_messages(raw: DataFrame) -> DataFrame:
+    """Kafka records (key, value, partition, offset, timestamp) in the gate's layout."""
     value = F.col("value")
     framed = (F.length(value) >= 5) & (F.substring(value, 1, 1) == F.unhex(F.lit(f"{_MAGIC:02x}")))
     schema_id = F.when(framed, F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("int"))

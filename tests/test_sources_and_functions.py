@@ -141,3 +141,19 @@ def test_claim_scan_is_pruned(spark, sf001):
     df = jobs.thirty_second_sums(spark, sf001)
     scans = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "auto_fnol" in line]
     assert scans and all("claim_id" not in s for s in scans)
+
+
+def test_topic_records_map_to_messages(spark):
+    from claimflow.sources.kafka import as_messages
+
+    framed = bytes([0]) + (100002).to_bytes(4, "big") + b'{"claim_id":"k1"}'
+    plain = b'{"claim_id":"k2"}'
+    # Made-up topic records, one with a schema-registry header and one without.
+    raw = spark.createDataFrame(
+        [(b"7", framed, 3, 10, dt.datetime(2024, 5, 1)), (None, plain, 0, 11, dt.datetime(2024, 5, 1))],
+        "key binary, value binary, partition int, offset long, timestamp timestamp",
+    )
+    rows = {r["msg_offset"]: r for r in as_messages(raw).collect()}
+    assert rows[10]["schema_id"] == 100002 and rows[10]["msg_value"] == '{"claim_id":"k1"}'
+    assert rows[10]["msg_key"] == "7" and rows[10]["msg_partition"] == 3
+    assert rows[11]["schema_id"] is None and rows[11]["msg_value"] == '{"claim_id":"k2"}'
