@@ -1,4 +1,4 @@
--- claim_message_gate: reference result over the input tables, for tests.
+-- claim_message_gate: the expected result, stated in DuckDB SQL over the input tables; tests compare the job with it.
 WITH parsed AS (
   SELECT *, CASE WHEN json_valid(msg_value) AND json_type(msg_value) = 'OBJECT' THEN msg_value END AS v
   FROM fnol_messages),

@@ -1,4 +1,4 @@
--- claim_outcomes_batch: reference result over the input tables, for tests.
+-- claim_outcomes_batch: the expected result, stated in DuckDB SQL over the input tables; tests compare the job with it.
 WITH versions AS (
   SELECT CAST(trunc(ACCOUNT_ID) AS INTEGER) AS account_id,
          FIRST_NAME AS first_name, LAST_NAME AS last_name, DOB AS dob,

@@ -1,4 +1,4 @@
--- customer_seed_load: reference result over the input tables, for tests.
+-- customer_seed_load: the expected result, stated in DuckDB SQL over the input tables; tests compare the job with it.
 WITH checked AS (
   SELECT *, CASE WHEN regexp_full_match(policy_expiration_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN CAST(try_strptime(policy_expiration_date, '%Y-%m-%d') AS DATE) END AS parsed,
          coalesce(length(first_name) > 50, false) OR coalesce(length(last_name) > 50, false)

@@ -1,4 +1,4 @@
--- resent_messages: reference result over the input tables, for tests.
+-- resent_messages: the expected result, stated in DuckDB SQL over the input tables; tests compare the job with it.
 SELECT min(msg_offset) AS first_offset, msg_key, count(*) AS copies,
        timezone('UTC', min(record_ts)) AS first_ts, timezone('UTC', max(record_ts)) AS last_ts
 FROM fnol_messages WHERE msg_value IS NOT NULL

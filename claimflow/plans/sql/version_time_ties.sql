@@ -1,4 +1,4 @@
--- version_time_ties: reference result over the input tables, for tests.
+-- version_time_ties: the expected result, stated in DuckDB SQL over the input tables; tests compare the job with it.
 SELECT account_id, updated_at, changes, winning_seq,
        list_filter(seqs, lambda s: s <> winning_seq) AS losing_seqs
 FROM (SELECT account_id, updated_at, count(*) AS changes, max(seq) AS winning_seq, list(seq ORDER BY seq) AS seqs

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference result as multisets of rows."""
+"""Comparing a Spark result with a DuckDB expected result as multisets of rows."""
 
 from __future__ import annotations
 
