@@ -31,6 +31,19 @@ from pyspark.sql.streaming import StreamingQuery
 from claimflow.operators.versions import latest_per_key
 
 
+def _complete_attempt(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """Folder of one committed attempt of ``batch_id`` under ``root``, if any."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{root}/batch={batch_id}")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    for attempt in fs.listStatus(path):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")):
+            return attempt.getPath().toString()
+    return None
+
+
 def _complete_attempts(spark: SparkSession, root: str) -> dict[int, str]:
     """Batch id -> folder of one committed attempt, for every batch under ``root``."""
     jvm = spark.sparkContext._jvm
@@ -73,11 +86,15 @@ class UpsertSink:
         attempt = f"batch={batch_id}/attempt={uuid.uuid4().hex}"
         batch.write.parquet(f"{self.log}/{attempt}")
         logged = spark.read.parquet(f"{self.log}/{attempt}")
-        earlier = {i: p for i, p in _complete_attempts(spark, self.snapshots).items() if i < batch_id}
+        # Usually the previous batch wrote the latest snapshot; list everything
+        # only when it did not (its input was empty or it is the first batch).
+        previous_path = _complete_attempt(spark, self.snapshots, batch_id - 1) if batch_id > 0 else None
+        if previous_path is None:
+            earlier = {i: p for i, p in _complete_attempts(spark, self.snapshots).items() if i < batch_id}
+            previous_path = earlier[max(earlier)] if earlier else None
         rows = logged
-        if earlier:
-            previous = spark.read.parquet(earlier[max(earlier)])
-            rows = previous.unionByName(logged)
+        if previous_path is not None:
+            rows = spark.read.parquet(previous_path).unionByName(logged)
         compacted = latest_per_key(rows, self.keys, self.order)
         compacted.write.parquet(f"{self.snapshots}/{attempt}")
 
