@@ -182,12 +182,14 @@ def change_feed(snapshot: DataFrame, changes: DataFrame, snapshot_ts, snapshot_s
     """Present a table snapshot and its later row changes as one change feed.
 
     Snapshot rows become ``op = 'R'`` changes committed together at
-    ``snapshot_ts`` with ``seq = snapshot_seq``, which must lie below every
-    later change's seq so the snapshot sorts first.
+    ``snapshot_ts``. Each gets its own ``seq`` at or below ``snapshot_seq``,
+    which must lie below every later change's seq so the snapshot sorts
+    first; the numbers come from per-partition ids, so no task sees the
+    whole snapshot.
     """
     ts = snapshot_ts if isinstance(snapshot_ts, Column) else F.lit(snapshot_ts).cast("timestamp")
     snap = (
-        snapshot.withColumn("seq", F.lit(snapshot_seq).cast("long"))
+        snapshot.withColumn("seq", (F.lit(snapshot_seq) - F.monotonically_increasing_id()).cast("long"))
         .withColumn("op", F.lit("R"))
         .withColumn("change_ts", ts)
     )
