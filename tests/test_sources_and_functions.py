@@ -157,3 +157,12 @@ def test_topic_records_map_to_messages(spark):
     assert rows[10]["schema_id"] == 100002 and rows[10]["msg_value"] == '{"claim_id":"k1"}'
     assert rows[10]["msg_key"] == "7" and rows[10]["msg_partition"] == 3
     assert rows[11]["schema_id"] is None and rows[11]["msg_value"] == '{"claim_id":"k2"}'
+
+
+def test_customer_and_enrichment_plans_stay_distributed(spark, sf001):
+    for job in (jobs.latest_customers, jobs.claims_enrichment, jobs.customer_version_history):
+        df = job(spark, sf001)
+        df.write.format("noop").mode("overwrite").save()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SinglePartition" not in plan, job.__name__
+        assert "EqualTo(src_table,ORCL.ADMIN1.CUSTOMERS)" in plan, job.__name__
