@@ -13,9 +13,9 @@ Each micro-batch, in ``foreachBatch``:
 An attempt is complete when its write committed (``_SUCCESS``). A batch that
 is retried after a failure writes a new attempt; every complete attempt of a
 batch holds the same rows, because a batch's input and the snapshot before
-it are fixed, so readers may take any of them. The version log may hold a
-retried batch twice; compaction is a greatest-per-key, so repeats change
-nothing. Readers take the newest snapshot and drop its tombstones. The
+it are fixed, so readers may take any of them. The version log keeps every
+attempt's folder, and :meth:`UpsertSink.version_log` reads only the attempt
+each committed snapshot was built from, so a retried batch counts once. Readers take the newest snapshot and drop its tombstones. The
 compaction is a grouped ``max_by`` (partial, map-side), so a busy key is
 reduced before the shuffle.
 """
@@ -98,6 +98,19 @@ class UpsertSink:
         compacted = latest_per_key(rows, self.keys, self.order)
         compacted.write.parquet(f"{self.snapshots}/{attempt}")
 
+    def version_log(self, spark: SparkSession) -> DataFrame | None:
+        """Every logged version exactly once: per batch, the attempt its snapshot was built from.
+
+        A snapshot attempt and the log attempt it compacted share their
+        folder name, so an attempt that failed before its snapshot committed
+        is never read, and a retried batch counts once.
+        """
+        done = _complete_attempts(spark, self.snapshots)
+        if not done:
+            return None
+        folders = [f"{self.log}/batch={i}/{p.rsplit('/', 1)[-1]}" for i, p in sorted(done.items())]
+        return spark.read.parquet(*folders)
+
     def current(self, spark: SparkSession) -> DataFrame | None:
         """The newest snapshot without tombstones, or None before the first batch."""
         done = _complete_attempts(spark, self.snapshots)

@@ -73,3 +73,13 @@ def test_keyed_records_decode_exactly(spark, sf001):
         assert set(decoded) == set(CLAIM_FIELDS)
         assert all(decoded[c] == row[c] for c in CLAIM_FIELDS)
         assert all(type(decoded[c]) is type(row[c]) for c in CLAIM_FIELDS if row[c] is not None)
+
+
+def test_upsert_version_log_counts_retried_batches_once(spark):
+    sink = UpsertSink(new_run_dir(spark, "upsert-log-test"), ["account_id"], ["updated_at", "seq"])
+    first = _versions(spark, [(1, 30, 3, "a", False), (2, 10, 1, "b", False)])
+    second = _versions(spark, [(1, 40, 4, "c", False)])
+    sink(first, 0)
+    sink(second, 1)
+    sink(second, 1)
+    assert sorted(r["seq"] for r in sink.version_log(spark).collect()) == [1, 3, 4]
