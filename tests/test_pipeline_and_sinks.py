@@ -83,3 +83,22 @@ def test_upsert_version_log_counts_retried_batches_once(spark):
     sink(second, 1)
     sink(second, 1)
     assert sorted(r["seq"] for r in sink.version_log(spark).collect()) == [1, 3, 4]
+
+
+def test_gate_and_load_outputs_partition_their_input(spark, sf001):
+    from claimflow.plans import customers as K
+    from claimflow.plans import messages as M
+
+    messages = read_table(spark, sf001, "fnol_messages")
+    base = new_run_dir(spark, "gate-test")
+    stored = M.write_gated(M.gate(messages), f"{base}/events", f"{base}/quarantine")
+    events = spark.read.parquet(f"{base}/events").count()
+    refused = spark.read.parquet(f"{base}/quarantine").count()
+    assert events + refused == messages.count() == stored.count()
+    assert events == stored.filter("ok").count()
+
+    load = read_table(spark, sf001, "customer_load")
+    checked = K.load_dimension(load)
+    accepted = checked.filter("accepted")
+    assert accepted.count() + checked.filter("NOT accepted").count() == load.count()
+    assert accepted.select("account_id").distinct().count() == accepted.count()
