@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.llm.decontaminate import benchmark_hits
 from claimflow.llm.line_dedup import dedup_lines
 from claimflow.llm.near_dedup import NearDedup, near_duplicates
+from claimflow.llm.packing import pack_documents
+from claimflow.llm.quality import score_quality
+from claimflow.llm.toxicity import score_toxicity
 from claimflow.sources.tables import table_path
 
 
@@ -38,3 +43,18 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled ones."""
+    return score_toxicity(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones."""
+    return score_quality(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+
+
+def packed_sequences(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's pieces in sequences of 2048 tokens; vocabulary from ``TOKENIZER_DIR`` by default."""
+    return pack_documents(_table(spark, source_dir, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"])

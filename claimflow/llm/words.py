@@ -87,11 +87,17 @@ def hash_words(data: np.ndarray, rows: np.ndarray, table: np.ndarray) -> tuple[n
     first, last = rows[rows < len(data)], rows[rows > 0] - 1
     starts[first], ends[last] = inside[first], inside[last]
     begin, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    values *= _power(_BASE, len(data))
-    total = np.zeros(len(data) + 1, np.uint64)
+    return span_hashes(values, begin, end), begin, end, np.searchsorted(begin, rows)
+
+
+def span_hashes(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each span of bytes, from the bytes' table values, which it overwrites."""
+    if not len(begin):
+        return np.zeros(0, np.uint64)
+    values *= _power(_BASE, len(values))
+    total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values, out=total[1:])
-    hashes = mix((total[end] - total[begin]) * _power(_INVERSE, len(data))[begin] if len(data) else total[:0])
-    return hashes, begin, end, np.searchsorted(begin, rows)
+    return mix((total[end] - total[begin]) * _power(_INVERSE, len(values))[begin])
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
