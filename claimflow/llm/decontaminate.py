@@ -13,6 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,7 +76,7 @@ def _scan(windows):
     """For each text: its number of words, the places of hit words, the byte spans of their runs, and the items."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table: WindowSet = windows.value
+        table = windows.value
         for batch in batches:
             counts, hit, spans, items = [], [], [], []
             for at, end, data, rows in words.pieces(batch.column("_text")):
@@ -121,6 +122,19 @@ def _scan(windows):
     return scan
 
 
+def window_sets(benchmark: DataFrame, stage: Stage, window: int, max_broadcast: int, item_id_col: str, item_text_col: str) -> list:
+    """Broadcast window sets of at most about ``max_broadcast`` windows that together hold all."""
+    items = benchmark.select(F.col(item_id_col).cast("string").alias("item"), F.col(item_text_col).cast("string").alias("text"))
+    items = items.where(F.col("item").isNotNull())
+    windows = stage.keep(items.mapInArrow(_windows(window), "item string, length int, key long, check long").distinct())
+    parts = max(1, math.ceil(windows.count() / max_broadcast))
+    tables = []
+    for part in range(parts):
+        rows = windows.where(F.pmod(F.xxhash64("key"), F.lit(parts)) == part).collect()
+        tables.append(stage.spark.sparkContext.broadcast(WindowSet([tuple(r) for r in rows])))
+    return tables
+
+
 def benchmark_hits(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -150,19 +164,12 @@ def benchmark_hits(
     """
     stage = Stage(docs, "benchmark-windows")
     texts = docs.select(F.col(id_col).alias("_row"), F.col(text_col).cast("string").alias("_text"))
-    items = benchmark.select(F.col(item_id_col).cast("string").alias("item"), F.col(item_text_col).cast("string").alias("text"))
-    items = items.where(F.col("item").isNotNull())
-    windows = stage.keep(items.mapInArrow(_windows(window), "item string, length int, key long, check long").distinct())
     row_type = docs.schema[id_col].dataType.simpleString()
     schema = f"_row {row_type}, n_words long, hits array<long>, spans array<long>, items array<string>"
-    parts = max(1, math.ceil(windows.count() / max_broadcast))
-    scans = []
-    for part in range(parts):
-        rows = windows.where(F.pmod(F.xxhash64("key"), F.lit(parts)) == part).collect()
-        table = docs.sparkSession.sparkContext.broadcast(WindowSet([tuple(r) for r in rows]))
-        scans.append(texts.mapInArrow(_scan(table), schema))
+    tables = window_sets(benchmark, stage, window, max_broadcast, item_id_col, item_text_col)
+    scans = [texts.mapInArrow(_scan(table), schema) for table in tables]
     found = scans[0]
-    if parts > 1:
+    if len(scans) > 1:
         found = _joined([stage.keep(scan) for scan in scans])
     return found.select(F.col("_row").alias(id_col), "n_words", F.size("hits").cast("long").alias("n_hit"), "spans", "items")
 
@@ -177,14 +184,33 @@ def _joined(scans: list[DataFrame]) -> DataFrame:
     return scans[0].select("_row", "n_words").join(merged, "_row", "left").withColumns(empty)
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **params) -> DataFrame:
-    """``docs`` without the documents in which a benchmark window occurs.
+def remove_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    max_broadcast: int = 2_000_000,
+    text_col: str = "text",
+    item_id_col: str = "item_id",
+    item_text_col: str = "text",
+) -> DataFrame:
+    """``docs`` without the rows in which a benchmark window occurs.
 
-    Takes the parameters of :func:`benchmark_hits`. All columns stay as they
-    are; rows without an id are dropped or kept with all others lacking one.
+    Hits are those of :func:`benchmark_hits`. Rows are filtered in the scan
+    that finds the hits, once for each window set; their columns stay as they
+    are.
     """
-    bad = benchmark_hits(docs, benchmark, id_col=id_col, **params).where("n_hit > 0").select(F.col(id_col).alias("_bad"))
-    return docs.join(bad.distinct(), F.col(id_col).eqNullSafe(F.col("_bad")), "left_anti")
+    for table in window_sets(benchmark, Stage(docs, "benchmark-windows"), window, max_broadcast, item_id_col, item_text_col):
+        scan = _scan(table)
+
+        def keep(batches: Iterator[pa.RecordBatch], scan=scan) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                texts = batch.column(batch.schema.get_field_index(text_col))
+                rows = pa.RecordBatch.from_arrays([pa.nulls(len(texts)), texts], ["_row", "_text"])
+                hits = next(iter(scan([rows]))).column("hits")
+                yield batch.filter(pc.equal(pc.list_value_length(hits), 0))
+
+        docs = docs.mapInArrow(keep, docs.schema)
+    return docs
 
 
 def _cut(text: str, spans: list[int]) -> str:

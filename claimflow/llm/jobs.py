@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.llm.decontaminate import benchmark_hits
+from claimflow.llm.likelihood import score_likelihood
 from claimflow.llm.line_dedup import dedup_lines
 from claimflow.llm.near_dedup import NearDedup, near_duplicates
 from claimflow.llm.packing import pack_documents
@@ -58,3 +59,8 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's pieces in sequences of 2048 tokens; vocabulary from ``TOKENIZER_DIR`` by default."""
     return pack_documents(_table(spark, source_dir, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"])
+
+
+def likelihood_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Masked pseudo-likelihood of every document under a network trained on all of them."""
+    return score_likelihood(_table(spark, source_dir, "documents"))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.llm.labelled import in_fold, labelled_texts
@@ -101,8 +101,7 @@ def score_toxicity(
     texts get equal scores. Rows without an id are scored and not held out.
     With no labels, or labels of one class, all scores are that class's share.
     """
-    model = fit(*labelled_texts(docs, labels, label, in_fold(id_col, folds, fold), sample_rows, id_col, text_col))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = _fitted(docs, labels, in_fold(id_col, folds, fold), sample_rows, id_col, text_col, label)
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +115,30 @@ def score_toxicity(
     )
 
 
-def remove_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", **params) -> DataFrame:
-    """``docs`` without the documents that :func:`score_toxicity` predicts to be toxic."""
-    toxic = score_toxicity(docs, labels, id_col=id_col, **params).where("predicted = 1").select(F.col(id_col).alias("_toxic"))
-    return docs.join(toxic.distinct(), F.col(id_col) == F.col("_toxic"), "left_anti")
+def _fitted(docs: DataFrame, labels: DataFrame, held_out: Column, sample_rows: int, id_col: str, text_col: str, label: str):
+    model = fit(*labelled_texts(docs, labels, label, held_out, sample_rows, id_col, text_col))
+    return docs.sparkSession.sparkContext.broadcast(model)
+
+
+def remove_toxic(
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_rows: int = 6000,
+    threshold: float = 0.3,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label: str = "toxic",
+) -> DataFrame:
+    """``docs`` without the rows whose text scores ``threshold`` or more.
+
+    The model is that of :func:`score_toxicity`, learned from all labels. Rows
+    are filtered in the scan that scores them; their columns stay as they are.
+    """
+    shared = _fitted(docs, labels, F.lit(False), sample_rows, id_col, text_col, label)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index(text_col))
+            yield batch.filter(pa.array([shared.value.score(t.as_py() or "") < threshold for t in texts], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
