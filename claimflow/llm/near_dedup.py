@@ -245,4 +245,4 @@ def _compare(members: DataFrame, texts: DataFrame, p: NearDedup) -> DataFrame:
             F.greatest("block", "other").alias("j"),
         )
     )
-    return texts.join(placed, "id").groupBy("part", "i", "j").applyInArrow(_confirm(p), "a long, b long")
+    return texts.join(placed.hint("merge"), "id").groupBy("part", "i", "j").applyInArrow(_confirm(p), "a long, b long")
