@@ -52,8 +52,8 @@ class WindowNet:
     def log_probabilities(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Log-probability of each target word given the words around it."""
         out = np.empty(len(target))
-        for start in range(0, len(target), 4096):
-            part = slice(start, start + 4096)
+        for start in range(0, len(target), 1024):  # few enough rows for the processor's cache
+            part = slice(start, start + 1024)
             logits = self.hidden(around[part]) @ self.out.T + self.bias
             own = logits[np.arange(len(logits)), target[part]]
             top = logits.max(axis=1)
@@ -70,19 +70,19 @@ class WindowNet:
         return WindowNet(self.vocabulary, flat[:near].reshape(self.near.shape), flat[near : near + out].reshape(self.out.shape), flat[near + out :])
 
 
-def contexts(net: WindowNet, data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For the words of several texts: the ids around each, its own id, and each text's first word."""
+def contexts(net: WindowNet, data: np.ndarray, rows: np.ndarray, pick: slice = slice(None)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the picked words of several texts: the ids around each and its own id; then each text's first word."""
     side = len(net.near) // 2
     hashes, begin, end, first = words.hash_words(data, rows, words.ALPHANUMERIC)
     ids = net.ids(hashes, end - begin)
-    row = np.repeat(np.arange(len(rows) - 1), np.diff(first))
-    place = np.arange(len(ids))
-    around = []
-    for step in [*range(-side, 0), *range(1, side + 1)]:
-        at = place + step
-        inside = (at >= first[row]) & (at < first[row + 1])
-        around.append(np.where(inside, ids[np.clip(at, 0, max(0, len(ids) - 1))], 0) if len(ids) else ids)
-    return np.column_stack(around), ids, first
+    place = np.arange(len(ids))[pick]
+    low, high = (np.repeat(edge, np.diff(first))[pick] for edge in (first[:-1], first[1:]))
+    padded = np.concatenate([np.zeros(side, ids.dtype), ids, np.zeros(side, ids.dtype)])
+    around = np.empty((len(place), 2 * side), ids.dtype)
+    for column, step in enumerate([*range(-side, 0), *range(1, side + 1)]):
+        inside = place + step >= low if step < 0 else place + step < high
+        around[:, column] = padded[place + step + side] * inside
+    return around, ids[pick], first
 
 
 def train(net: WindowNet, around: np.ndarray, target: np.ndarray, sums: list[np.ndarray], rate: float, batch: int = 1024) -> None:
@@ -132,10 +132,9 @@ def fit(texts: DataFrame, vocabulary: int = 240, width: int = 16, side: int = 2,
             sums, seen = [np.zeros_like(w) for w in (own.near, own.out, own.bias)], 0
             for batch in batches:
                 for _, _, data, rows in words.pieces(batch.column(0)):
-                    around, ids, _ = contexts(own, data, rows)
-                    pick = slice(turn * every // rounds, None, every)
-                    train(own, around[pick], ids[pick], sums, rate)
-                    seen += len(ids[pick])
+                    around, ids, _ = contexts(own, data, rows, slice(turn * every // rounds, None, every))
+                    train(own, around, ids, sums, rate)
+                    seen += len(ids)
             if seen:
                 flat = own.weights().astype(np.float64)
                 yield pa.RecordBatch.from_arrays(
