@@ -58,13 +58,20 @@ def _starts(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-def batch_tokens(column: pa.Array | pa.ChunkedArray, folder: str) -> Iterator[np.ndarray]:
+def batch_tokens(column: pa.Array | pa.ChunkedArray, folder: str, limit: int = 12_000_000) -> Iterator[np.ndarray]:
     """The token ids of each text; ``folder`` holds the vocabulary files.
 
+    About ``limit`` bytes of text are held encoded at a time.
+
     The ids are those of the ``byte_bpe_50k`` tokenizer file without added
     special tokens. The equal rank file is faster on words and is used for
     them; a text that spells out the special token goes through the tokenizer.
     """
+    for first, end, _, _ in words.pieces(column, limit):
+        yield from _encoded(column.slice(first, end - first), folder)
+
+
+def _encoded(column: pa.Array | pa.ChunkedArray, folder: str) -> Iterator[np.ndarray]:
     parts = []
     for _, _, data, rows in words.pieces(column):
         begin = _starts(data, rows)
