@@ -61,7 +61,7 @@ def shingle_sets(column: pa.Array | pa.ChunkedArray, size: int) -> Iterator[np.n
         hashes, _, _, first = words.hash_words(data, rows, words.SPACED)
         windows = words.window_hashes(hashes, size)
         for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
-            yield np.unique(windows[a : b - size + 1]) if b - a >= size else words.window_hashes(hashes[a:b], b - a) if b > a else hashes[:0]
+            yield words.distinct(windows[a : b - size + 1]) if b - a >= size else words.window_hashes(hashes[a:b], b - a) if b > a else hashes[:0]
 
 
 def minhashes(sets: list[np.ndarray], samples: int) -> np.ndarray:

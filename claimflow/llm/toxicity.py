@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.llm import words
 from claimflow.llm.labelled import in_fold, labelled_texts
 
 GRAMS = (5, 7)
@@ -43,7 +44,7 @@ class RatioModel:
 
     def score(self, text: str) -> float:
         grams = char_grams(text)
-        grams = np.unique(grams[self.ratio[grams] != 0])
+        grams = words.distinct(grams[self.ratio[grams] != 0])
         ratio = self.ratio[grams]
         size = np.sqrt(np.dot(ratio, ratio)) + 1e-6
         return float(1 / (1 + np.exp(-np.clip(np.dot(self.weight[grams], ratio) / size + self.bias, -30, 30))))
@@ -56,7 +57,7 @@ def fit(texts: list[str], y: np.ndarray, least_docs: int = 3, least_ratio: float
     if positive in (0, len(y)):
         share = (positive + 0.01) / (len(y) + 0.1)
         return RatioModel(zero, zero, float(np.log(share / (1 - share))))
-    grams = [np.unique(char_grams(t)) for t in texts]
+    grams = [words.distinct(char_grams(t)) for t in texts]
     counts = np.zeros((2, 1 << BITS), np.float32)
     for label, found in zip(y, grams, strict=True):
         counts[label, found] += 1
