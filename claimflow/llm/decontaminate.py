@@ -213,7 +213,9 @@ def remove_contaminated(
     return docs
 
 
-def _cut(text: str, spans: list[int]) -> str:
+def _cut(text: str | None, spans: list[int] | None) -> str | None:
+    if not spans:
+        return text
     data, out, at = text.encode(), [], 0
     for start, end in sorted(zip(spans[::2], spans[1::2], strict=True)):
         out.append(data[at : max(at, start)])
@@ -230,5 +232,4 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     hits = benchmark_hits(docs, benchmark, id_col=id_col, text_col=text_col, **params).where("n_hit > 0")
     hits = hits.select(F.col(id_col).alias("_bad"), F.col("spans").alias("_spans")).dropDuplicates(["_bad"])
     out = docs.join(hits, F.col(id_col).eqNullSafe(F.col("_bad")), "left")
-    text = F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(F.udf(_cut, "string")(F.col(text_col), F.col("_spans")))
-    return out.withColumn(text_col, text).drop("_bad", "_spans")
+    return out.withColumn(text_col, F.udf(_cut, "string")(F.col(text_col), F.col("_spans"))).drop("_bad", "_spans")
