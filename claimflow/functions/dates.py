@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Four-digit year, one- or two-digit month and day, hyphens, nothing else.
-YMD_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+# Four-digit year from 0001, one- or two-digit month and day, hyphens, nothing else.
+YMD_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 
 def parse_ymd(text: Column | str) -> Column:

@@ -40,7 +40,12 @@ def as_of(
     order: list[str],
     instant: Column | dt.datetime | str,
 ) -> DataFrame:
-    """The table as it stood at ``instant``: latest version per key at or before it."""
+    """The table as it stood at ``instant``: latest version per key at or before it.
+
+    A ``datetime`` without a time zone is in UTC, wherever the program runs.
+    """
+    if isinstance(instant, dt.datetime) and instant.tzinfo is None:
+        instant = instant.replace(tzinfo=dt.timezone.utc)
     if not isinstance(instant, Column):
         instant = F.lit(instant).cast("timestamp")
     return latest_per_key(versions.filter(F.col(time_col) <= instant), keys, order)

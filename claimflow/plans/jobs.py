@@ -149,12 +149,10 @@ def change_feed_table_select(
     The selected rows are written partitioned by their topic name and read back.
     """
     (cdc,) = _tables(spark, source_dir, "customers_cdc")
-    selected = K.select_tables(K.distinct_changes(cdc), pattern, template).select(
-        "seq", "topic", "op", "ACCOUNT_ID"
-    )
+    selected = K.select_tables(K.distinct_changes(cdc), pattern, template).select("seq", "topic", "op", "ACCOUNT_ID")
     path = new_run_dir(spark, "change_feed_topics")
     selected.write.partitionBy("topic").parquet(path)
-    return spark.read.parquet(path).select("seq", "topic", "op", "ACCOUNT_ID")
+    return spark.read.schema(selected.schema).parquet(path)
 
 
 def numeric_best_fit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -290,8 +288,9 @@ def claims_validation_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     split = C.validation_split(_enriched(spark, source_dir))
     path = new_run_dir(spark, "validation_routes")
-    split.select(*ENRICHED_COLUMNS, "record_ts", "route").write.partitionBy("route").parquet(path)
-    return spark.read.parquet(path).select(*_ROUTE_COLUMNS, "route")
+    routed = split.select(*ENRICHED_COLUMNS, "record_ts", "route")
+    routed.write.partitionBy("route").parquet(path)
+    return spark.read.schema(routed.schema).parquet(path).select(*_ROUTE_COLUMNS, "route")
 
 
 def claims_triage_split(spark: SparkSession, source_dir: str, limit: int = C.AMOUNT_LIMIT) -> DataFrame:
@@ -302,8 +301,9 @@ def claims_triage_split(spark: SparkSession, source_dir: str, limit: int = C.AMO
     """
     split = C.triage_split(_validated(spark, source_dir), limit)
     path = new_run_dir(spark, "triage_routes")
-    split.select(*ENRICHED_COLUMNS, "record_ts", "route").write.partitionBy("route").parquet(path)
-    return spark.read.parquet(path).select(*_ROUTE_COLUMNS, "route")
+    routed = split.select(*ENRICHED_COLUMNS, "record_ts", "route")
+    routed.write.partitionBy("route").parquet(path)
+    return spark.read.schema(routed.schema).parquet(path).select(*_ROUTE_COLUMNS, "route")
 
 
 def claim_route_labels(spark: SparkSession, source_dir: str, limit: int = C.AMOUNT_LIMIT) -> DataFrame:
