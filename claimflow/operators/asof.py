@@ -153,30 +153,3 @@ def asof_lookup(
         .filter(F.col("_side") == F.lit(_FACT))
         .select("_f.*", version_col, known_col)
     )
-
-
-def asof_join(
-    facts: DataFrame,
-    versions: DataFrame,
-    key: str,
-    fact_time: str,
-    version_time: str,
-    tiebreak: str | None = None,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    keep: Column | None = None,
-) -> DataFrame:
-    """Inner as-of join: fact columns followed by the chosen version's columns.
-
-    Facts without a preceding version are dropped, as are facts whose chosen
-    version fails ``keep`` (a predicate over the ``version`` struct, for
-    example ``~F.col("version.is_deleted")`` to treat deletes as tombstones).
-    Version columns that share a name with a fact column are not repeated.
-    """
-    looked_up = asof_lookup(facts, versions, key, fact_time, version_time, tiebreak, bucket_seconds)
-    cond = F.col("version").isNotNull()
-    if keep is not None:
-        cond = cond & F.coalesce(keep, F.lit(False))
-    extra = [c for c in versions.columns if c != key and c not in facts.columns]
-    return looked_up.filter(cond).select(
-        *facts.columns, *[F.col(f"version.{c}").alias(c) for c in extra]
-    )

@@ -33,6 +33,13 @@ def latest_per_key(
     ).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
+def utc_instant(instant: Column | dt.datetime | str) -> Column:
+    """A point in time as a column; a ``datetime`` without a time zone is in UTC."""
+    if isinstance(instant, dt.datetime) and instant.tzinfo is None:
+        instant = instant.replace(tzinfo=dt.timezone.utc)
+    return instant if isinstance(instant, Column) else F.lit(instant).cast("timestamp")
+
+
 def as_of(
     versions: DataFrame,
     keys: list[str],
@@ -44,11 +51,7 @@ def as_of(
 
     A ``datetime`` without a time zone is in UTC, wherever the program runs.
     """
-    if isinstance(instant, dt.datetime) and instant.tzinfo is None:
-        instant = instant.replace(tzinfo=dt.timezone.utc)
-    if not isinstance(instant, Column):
-        instant = F.lit(instant).cast("timestamp")
-    return latest_per_key(versions.filter(F.col(time_col) <= instant), keys, order)
+    return latest_per_key(versions.filter(F.col(time_col) <= utc_instant(instant)), keys, order)
 
 
 def with_validity(

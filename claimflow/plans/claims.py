@@ -17,6 +17,7 @@ and ``untriaged``; claims the join drops are ``unmatched``.
 from __future__ import annotations
 
 from collections import OrderedDict
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,12 +39,13 @@ OUTCOMES = ["unmatched", "rejected", "unrouted", "fraud", "stp", "hitl", "untria
 VALIDATED_OUTCOMES = ["stp", "hitl", "untriaged"]
 
 
-def normalize_claims(fnol: DataFrame) -> DataFrame:
+def normalize_claims(fnol: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Clean raw claim events into the claims table (one row per input row).
 
     ``date_of_loss`` is parsed strictly (``yyyy-M-d``; anything else is NULL)
     and ``submitted_at`` is floored to a whole second as a UTC instant. The
-    other fields and ``record_ts`` pass through unchanged.
+    other fields and ``record_ts`` pass through unchanged, as do columns named
+    in ``keep``.
     """
     return fnol.select(
         "claim_id",
@@ -57,6 +59,7 @@ def normalize_claims(fnol: DataFrame) -> DataFrame:
         "pictures_needed",
         "pictures_uploaded",
         "record_ts",
+        *keep,
     )
 
 
@@ -217,17 +220,20 @@ def outcome(matched: Column, limit: int = AMOUNT_LIMIT) -> Column:
     )
 
 
-def with_outcomes(claims: DataFrame, versions: DataFrame, limit: int = AMOUNT_LIMIT, **kw) -> DataFrame:
+def with_outcomes(
+    claims: DataFrame, versions: DataFrame, limit: int = AMOUNT_LIMIT, keep: Sequence[str] = (), **kw
+) -> DataFrame:
     """Every claim (repeats kept) with its enriched columns and final ``outcome``.
 
     Unmatched claims have NULL customer columns and ``version_seq``;
-    ``reason`` says why the join dropped them.
+    ``reason`` says why the join dropped them. Columns of the claims named in
+    ``keep`` are carried along.
     """
     looked = lookup_versions(claims, versions, **kw)
     looked = looked.withColumn("reason", unmatched_reason()).withColumn(
         "version", F.when(_matched(), F.col("version"))
     )
-    flat = _flatten_enriched(looked, extra=[F.col("reason")])
+    flat = _flatten_enriched(looked, extra=[F.col("reason"), *map(F.col, keep)])
     return flat.withColumn("outcome", outcome(F.col("reason").isNull(), limit))
 
 

@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions import parse_ymd, processing_time, to_int32, truncate_to_millis, utc_date
-from claimflow.operators.asof import asof_lookup
 from claimflow.operators.sequence import global_row_number
-from claimflow.operators.versions import as_of, latest_per_key, with_validity
+from claimflow.operators.versions import as_of, latest_per_key, utc_instant, with_validity
 from claimflow.schemas import CUSTOMER_COLUMNS, CUSTOMER_VERSIONS
 
 # Qualified name of the customer source table in the change feed.
@@ -109,6 +108,16 @@ def customers_at(versions: DataFrame, instant) -> DataFrame:
     return rows.filter(~F.col("is_deleted")).select(*CUSTOMER_COLUMNS)
 
 
+def compact_versions(versions: DataFrame, instant) -> DataFrame:
+    """The versions that claims submitted at ``instant`` or later can still need.
+
+    All later versions stay, and of the earlier ones each account's last unless
+    it is a delete: an account without any version matches no claim either.
+    """
+    in_force = as_of(versions, ["account_id"], "updated_at", _VERSION_ORDER, instant).filter(~F.col("is_deleted"))
+    return versions.filter(F.col("updated_at") > utc_instant(instant)).unionByName(in_force)
+
+
 def version_history(versions: DataFrame) -> DataFrame:
     """Validity interval ``[valid_from, valid_to)`` of every non-delete version.
 
@@ -141,17 +150,14 @@ def version_time_ties(changes: DataFrame, table: str = CUSTOMER_SOURCE_TABLE) ->
         truncate_to_millis("change_ts").alias("updated_at"),
         "seq",
     )
-    grouped = rows.groupBy("account_id", "updated_at").agg(
-        F.count_distinct("seq").alias("changes"), F.max("seq").alias("winning_seq")
-    ).filter(F.col("changes") >= 2)
-    tied = rows.join(grouped, ["account_id", "updated_at"], "left_semi")
-    losers = tied.groupBy("account_id", "updated_at").agg(F.collect_set("seq").alias("_seqs"))
-    return grouped.join(losers, ["account_id", "updated_at"]).select(
+    seqs = rows.groupBy("account_id", "updated_at").agg(F.array_sort(F.collect_set("seq")).alias("_seqs"))
+    changes_held = F.size("_seqs")
+    return seqs.filter(changes_held >= 2).select(
         "account_id",
         "updated_at",
-        "changes",
-        "winning_seq",
-        F.array_sort(F.array_remove("_seqs", F.col("winning_seq"))).alias("losing_seqs"),
+        changes_held.cast("long").alias("changes"),
+        F.element_at("_seqs", -1).alias("winning_seq"),
+        F.slice("_seqs", F.lit(1), changes_held - 1).alias("losing_seqs"),
     )
 
 
@@ -253,7 +259,10 @@ def load_dimension(
     )
     eligible = F.col(key).isNotNull() & ~F.col("_too_long") & ~F.col("_bad_date")
     winners = checked.filter(eligible).groupBy(key).agg(F.min(order_col).alias("_first"))
-    joined = checked.join(winners, key, "left")
+    # Lines without a key can't win; joined, they would all meet in one task.
+    joined = checked.filter(F.col(key).isNotNull()).join(winners, key, "left").unionByName(
+        checked.filter(F.col(key).isNull()), allowMissingColumns=True
+    )
     reason = (
         F.when(F.col(key).isNull(), F.lit("null_key"))
         .when(F.col("_first") < F.col(order_col), F.lit("duplicate_key"))
@@ -268,39 +277,33 @@ def load_dimension(
     )
 
 
-def expiry_update_changes(requests: DataFrame, versions: DataFrame) -> DataFrame:
-    """Whole-row changes setting the policy expiry of customers matched by first name.
+def matched_expiry_updates(requests: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each request with every customer version it applies to, and both expiry dates.
 
-    Each request applies to the customers current at its ``requested_at``
-    whose first name equals the request's exactly. Requests with a NULL or
-    unparseable date, or no match, give nothing; requests do not see one
-    another's effects. Candidate accounts come from an equi-join on first
-    name; the version in force is then checked with the as-of join.
+    A request applies to the customers current at its ``requested_at`` whose
+    first name equals the request's exactly. Requests with a NULL or unparseable
+    date, or no match, give nothing; requests do not see one another's effects.
     """
-    parsed = requests.withColumn("_new_expiry", parse_ymd("new_expiry")).filter(
-        F.col("_new_expiry").isNotNull()
-    )
-    named = versions.filter(F.col("first_name").isNotNull()).select("first_name", "account_id").distinct()
-    candidates = parsed.join(named, "first_name").select(
-        "update_id", "requested_at", F.col("first_name").alias("_name"), "account_id", "_new_expiry"
+    parsed = requests.select("update_id", "requested_at", "first_name", parse_ymd("new_expiry").alias("new_expiration_date"))
+    intervals = with_validity(versions, "account_id", "updated_at", tiebreak="seq").filter(~F.col("is_deleted"))
+    current = (F.col("valid_from") <= F.col("requested_at")) & (
+        F.col("valid_to").isNull() | (F.col("requested_at") < F.col("valid_to"))
     )
-    looked_up = asof_lookup(
-        candidates, versions, "account_id", "requested_at", "updated_at", tiebreak="seq"
-    )
-    v = F.col("version")
-    matched = looked_up.filter(
-        v.isNotNull() & ~v["is_deleted"] & (v["first_name"] == F.col("_name"))
-    )
-    return matched.select(
+    return parsed.filter(F.col("new_expiration_date").isNotNull()).join(intervals, "first_name").filter(current)
+
+
+def expiry_update_changes(requests: DataFrame, versions: DataFrame) -> DataFrame:
+    """Whole-row changes setting the policy expiry of the customers that requests match."""
+    return matched_expiry_updates(requests, versions).select(
         "update_id",
         "account_id",
-        v["first_name"].alias("first_name"),
-        v["last_name"].alias("last_name"),
-        v["dob"].alias("dob"),
-        v["state_of_residence"].alias("state_of_residence"),
-        v["email"].alias("email"),
-        v["drivers_license_num"].alias("drivers_license_num"),
-        F.col("_new_expiry").alias("policy_expiration_date"),
+        "first_name",
+        "last_name",
+        "dob",
+        "state_of_residence",
+        "email",
+        "drivers_license_num",
+        F.col("new_expiration_date").alias("policy_expiration_date"),
         F.lit("U").alias("op"),
         F.col("requested_at").alias("change_ts"),
     )

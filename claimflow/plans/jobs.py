@@ -10,6 +10,7 @@ directory and return what they read back. All times are UTC.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,15 +18,18 @@ from pyspark.sql import functions as F
 from claimflow.functions import epoch_seconds_to_timestamp, parse_ymd, to_int32, utc_date
 from claimflow.operators.conform import conform
 from claimflow.operators.routing import write_routes
+from claimflow.operators.versions import utc_instant
 from claimflow.operators.windows import THIRTY_SECONDS, tumble
 from claimflow.plans import claims as C
 from claimflow.plans import customers as K
+from claimflow.plans import followup
 from claimflow.plans import messages as M
 from claimflow.plans import profiling as P
-from claimflow.plans.pipeline import read_output, run_batch
+from claimflow.plans.pipeline import publish_tables, read_output, run_batch
 from claimflow.schemas import CLAIM_FIELDS, ENRICHED_COLUMNS, WINDOW_SUMS
 from claimflow.session import checkpoint_root, new_run_dir, use_utc
 from claimflow.sources import avro, sinks
+from claimflow.sources.ddl import drop_table
 from claimflow.sources.numeric import fit_numerics
 from claimflow.sources.tables import read_table
 
@@ -70,6 +74,13 @@ def _outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.with_outcomes(_claims(spark, source_dir), _versions(spark, source_dir))
 
 
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as table ``name`` in a fresh folder; returns it read back."""
+    path = f"{new_run_dir(spark, 'tables')}/{name}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 # ------------------------------------------------------------------ customers
 
 
@@ -106,6 +117,13 @@ def customer_lookup(spark: SparkSession, source_dir: str, name: str = "Zoë") ->
     return K.lookup(K.current_customers(_versions(spark, source_dir)), "first_name", name)
 
 
+def customer_log_compaction(
+    spark: SparkSession, source_dir: str, instant: dt.datetime = dt.datetime(2024, 5, 1)
+) -> DataFrame:
+    """The version log cut to what claims submitted from ``instant`` (UTC) on can need; stored."""
+    return _stored(spark, K.compact_versions(_versions(spark, source_dir), instant), "customer_versions")
+
+
 def cast_account_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Change-feed account ids as 32-bit integers, one row per change."""
     (cdc,) = _tables(spark, source_dir, "customers_cdc")
@@ -172,14 +190,14 @@ def customer_seed_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer table's initial load checked against key, length and date limits.
 
     Accepted rows are written to the customer table and refused rows, with
-    their reason, to a quarantine table; the verdict per line is returned.
+    their reason, to quarantine, as two parts of one commit; the verdict per
+    line is returned.
     """
     (load,) = _tables(spark, source_dir, "customer_load")
-    checked = K.load_dimension(load).checkpoint(eager=True)
-    base = new_run_dir(spark, "customer_seed_load")
-    checked.filter("accepted").drop("accepted", "reason").write.parquet(f"{base}/customers")
-    checked.filter("NOT accepted").write.parquet(f"{base}/refused")
-    return checked.select("load_line", "account_id", "policy_expiration_date", "accepted", "reason")
+    checked = K.load_dimension(load)
+    path = new_run_dir(spark, "customer_seed_load")
+    checked.write.partitionBy("accepted").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path).select("load_line", "account_id", "policy_expiration_date", "accepted", "reason")
 
 
 def expiry_update_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -220,8 +238,11 @@ def submitted_epoch_to_timestamp(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def claims_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Claims joined to the customer version in force when they were submitted."""
-    return _enriched(spark, source_dir)
+    """Claims joined to the customer version in force when they were submitted.
+
+    Written as the enriched_claims table and read back.
+    """
+    return _stored(spark, _enriched(spark, source_dir), "enriched_claims")
 
 
 def unmatched_claims(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -309,9 +330,10 @@ def claims_triage_split(spark: SparkSession, source_dir: str, limit: int = C.AMO
 def claim_route_labels(spark: SparkSession, source_dir: str, limit: int = C.AMOUNT_LIMIT) -> DataFrame:
     """Every route each enriched claim meets, all predicates evaluated independently.
 
-    All routed outputs are written from this one read, partitioned by route.
+    The enriched claims are stored once; all routed outputs are written from
+    there, partitioned by route.
     """
-    enriched = _enriched(spark, source_dir).checkpoint(eager=True)
+    enriched = _stored(spark, _enriched(spark, source_dir), "enriched_claims")
     path = new_run_dir(spark, "routed_outputs")
     write_routes(enriched.select(*ENRICHED_COLUMNS, "record_ts"), C.all_route_rules(limit), path)
     return C.route_labels_of(enriched, limit)
@@ -331,6 +353,63 @@ def claim_outcomes_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def claim_tables_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill every declared table from one run; rows and total loss of each, read by name."""
+    fnol, cdc = _tables(spark, source_dir, "auto_fnol", "customers_cdc")
+    out = new_run_dir(spark, "claims_catalog")
+    run_batch(spark, fnol, cdc, out)
+    counts = []
+    for name in publish_tables(spark, out):
+        table = spark.table(name)
+        loss = next((c for c in ("amount_of_loss", "loss_sums") if c in table.columns), None)
+        total = F.coalesce(F.sum(F.col(loss).cast("long")), F.lit(0)) if loss else F.lit(None).cast("long")
+        counts.append(
+            table.agg(F.count(F.lit(1)).alias("row_count"), total.alias("total_loss")).select(
+                F.lit(name).alias("table_name"), "row_count", "total_loss"
+            )
+        )
+    return reduce(DataFrame.unionByName, counts)
+
+
+def claim_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every claim's latest submission, how many there were, and its outcome."""
+    (fnol,) = _tables(spark, source_dir, "auto_fnol")
+    return followup.claim_status(fnol, _versions(spark, source_dir))
+
+
+def repeated_losses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Losses that one account claimed under several ids, before they are paid twice."""
+    return followup.repeated_losses(claim_status(spark, source_dir))
+
+
+def expiry_update_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the policy-expiry updates change each claim's outcome."""
+    (requests,) = _tables(spark, source_dir, "expiry_updates")
+    return followup.outcomes_after_updates(_claims(spark, source_dir), _versions(spark, source_dir), requests)
+
+
+def late_change_corrections(
+    spark: SparkSession,
+    source_dir: str,
+    late_from: dt.datetime = dt.datetime(2024, 5, 1),
+    late_until: dt.datetime = dt.datetime(2024, 5, 8),
+) -> DataFrame:
+    """Claims whose stored outcome changes once late customer changes have arrived.
+
+    Stores the outcomes without the changes committed from ``late_from`` up to
+    ``late_until`` (UTC), then the corrected ones, and returns what differs.
+    """
+    (cdc,) = _tables(spark, source_dir, "customers_cdc")
+    is_late = (F.col("change_ts") >= utc_instant(late_from)) & (F.col("change_ts") < utc_instant(late_until))
+    on_time = K.build_versions(cdc.filter(~is_late))
+    stored = _stored(spark, C.with_outcomes(_claims(spark, source_dir), on_time), "claim_outcomes")
+    corrected = followup.corrected_outcomes(stored, cdc.filter(is_late), K.build_versions(cdc))
+    return _stored(spark, corrected, "claim_outcomes").filter("corrected").select(
+        "claim_id", "account_id", "submitted_at", "record_ts", "amount_of_loss",
+        "old_version_seq", "version_seq", "old_outcome", "outcome",
+    )
+
+
 def claim_version_staleness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per enriched claim, the age of the customer version it was matched to."""
     return C.version_staleness(_claims(spark, source_dir), _versions(spark, source_dir))
@@ -356,15 +435,9 @@ def outcome_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 def thirty_second_sums(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validated loss per 30-second tumbling window of record time.
 
-    Returns the computed table; :func:`write_thirty_second_sums` stores it.
+    Written as the thirty_second_sums table and read back.
     """
-    return C.loss_sums(_validated(spark, source_dir), "record_ts")
-
-
-def write_thirty_second_sums(spark: SparkSession, source_dir: str, path: str) -> DataFrame:
-    """Compute and write the thirty_second_sums table to ``path``; returns it read back."""
-    thirty_second_sums(spark, source_dir).write.parquet(path)
-    return spark.read.parquet(path)
+    return _stored(spark, C.loss_sums(_validated(spark, source_dir), "record_ts"), "thirty_second_sums")
 
 
 def window_loss_sums_by_submission(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -388,7 +461,7 @@ def route_window_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def positional_conform(spark: SparkSession, source_dir: str) -> DataFrame:
     """The window sums bound by position to the thirty_second_sums table's columns."""
-    sums = thirty_second_sums(spark, source_dir).withColumnRenamed("loss_sums", "sum_of_loss")
+    sums = C.loss_sums(_validated(spark, source_dir), "record_ts").withColumnRenamed("loss_sums", "sum_of_loss")
     return conform(sums, WINDOW_SUMS)
 
 
@@ -419,12 +492,11 @@ def claim_id_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 def claim_message_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw claim messages checked against the claim schema.
 
-    Conforming rows are written as claim events and refused ones, with their
-    raw value, to quarantine; the verdict per message is returned.
+    All are written in one commit, as claim events or, with their raw value, to
+    quarantine; the verdict per message is returned.
     """
     (messages,) = _tables(spark, source_dir, "fnol_messages")
-    base = new_run_dir(spark, "claim_message_gate")
-    stored = M.write_gated(M.gate(messages), f"{base}/events", f"{base}/quarantine")
+    stored = M.write_gated(M.gate(messages), new_run_dir(spark, "claim_message_gate"))
     return stored.select("msg_offset", "ok", *CLAIM_FIELDS, "record_ts")
 
 
@@ -469,6 +541,7 @@ def claims_bucketed_write(spark: SparkSession, source_dir: str, buckets: int = 1
     path = new_run_dir(spark, "claims_bucketed")
     table = "claims_bucketed_" + path.rsplit("-", 1)[-1]
     sinks.write_bucketed(_claims(spark, source_dir), table, path, "claim_id", buckets)
+    drop_table(spark, table)  # the catalog entry only; the files stay
     return spark.read.parquet(path)
 
 

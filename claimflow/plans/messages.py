@@ -9,7 +9,7 @@ no Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.operators.sequence import prior_max
@@ -40,6 +40,22 @@ def _field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
+def _whole_json(spark: SparkSession, value: Column) -> Column:
+    """The text as one JSON value, or NULL.
+
+    The parser stops after the first value and ignores what follows. So the text
+    is parsed as the first of two array elements, the second being its own hash:
+    that one is only found in its place when the text is exactly one value.
+    Where an object repeats a field, the last one counts.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    digest = F.xxhash64(value)
+    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), digest.cast("string"), F.lit("]")))
+    return F.when(
+        F.try_variant_get(pair, "$[1]", "bigint") == digest, F.try_variant_get(pair, "$[0]", "variant")
+    )
+
+
 def _kind_ok(field: Column, kind: str) -> Column:
     t = F.schema_of_variant(field)
     if kind == "string":
@@ -65,8 +81,7 @@ def gate(messages: DataFrame, value_col: str = "msg_value") -> DataFrame:
     Adds ``ok``, ``defaulted`` (conforming but missing a field) and the ten
     typed claim fields, which are NULL on refused rows.
     """
-    v = F.try_parse_json(F.col(value_col))
-    rows = messages.withColumn("_v", v)
+    rows = messages.withColumn("_v", _whole_json(messages.sparkSession, F.col(value_col)))
     vcol = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(vcol).startswith("OBJECT"), F.lit(False))
     ok = F.col("schema_id").isin(*REGISTERED_SCHEMA_IDS) & is_object
@@ -105,17 +120,16 @@ def refused_messages(gated: DataFrame) -> DataFrame:
     )
 
 
-def write_gated(gated: DataFrame, events_path: str, quarantine_path: str, mode: str = "append") -> DataFrame:
-    """Write conforming rows as claim events and refused rows to quarantine.
+def write_gated(gated: DataFrame, path: str) -> DataFrame:
+    """Write the checked messages as one table split by verdict; returns it read back.
 
-    The gated result is cut from its lineage once (checkpointed to the
-    session's checkpoint directory), so the two writes, and the caller's use
-    of the returned copy, do not parse the JSON again.
+    ``ok=true`` holds the claim events and ``ok=false`` the quarantine, which
+    alone keeps the raw values. :func:`conforming_events` and
+    :func:`refused_messages` of the returned table read only their own part.
     """
-    stored = gated.checkpoint(eager=True)
-    conforming_events(stored).write.mode(mode).parquet(events_path)
-    refused_messages(stored).write.mode(mode).parquet(quarantine_path)
-    return stored
+    rows = gated.withColumn("msg_value", F.when(~F.col("ok"), F.col("msg_value")))
+    rows.write.partitionBy("ok").parquet(path)
+    return gated.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def gate_summary(gated: DataFrame) -> DataFrame:
@@ -130,12 +144,12 @@ def gate_summary(gated: DataFrame) -> DataFrame:
 def resent(messages: DataFrame) -> DataFrame:
     """Messages delivered more than once with the same key and value.
 
-    Groups on the exact key and value text (NULL keys group together); the
-    aggregation is partial, so a much-repeated message is reduced map-side.
+    Groups on the key (NULL keys together) and the value's SHA-256 digest, so
+    long texts are not shuffled; much-repeated messages are reduced map-side.
     """
     return (
         messages.filter(F.col("msg_value").isNotNull())
-        .groupBy("msg_key", "msg_value")
+        .groupBy("msg_key", F.unhex(F.sha2("msg_value", 256)).alias("digest"))
         .agg(
             F.min("msg_offset").alias("first_offset"),
             F.count(F.lit(1)).alias("copies"),

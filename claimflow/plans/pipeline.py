@@ -28,6 +28,7 @@ from claimflow.plans.claims import (
 )
 from claimflow.plans.customers import build_versions, current_customers
 from claimflow.schemas import ENRICHED_COLUMNS
+from claimflow.sources.ddl import PIPELINE_TABLES, point_table
 
 # Named output tables and the outcomes each one holds.
 ROUTED_TABLES = {
@@ -87,3 +88,18 @@ def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
             return rows.select("claim_id", "account_id", "submitted_at", "amount_of_loss", "reason")
         return rows.select(*ENRICHED_COLUMNS, "record_ts", "version_seq")
     return spark.read.parquet(f"{out}/{name}")
+
+
+def publish_tables(spark: SparkSession, out_dir: str) -> list[str]:
+    """Make a stored run readable by name: fills every declared table, returns the names.
+
+    Tables that the run stored as they are declared are used in place; routed
+    ones are written from their partitions of the outcome table.
+    """
+    out = out_dir.rstrip("/")
+    for name, schema in PIPELINE_TABLES.items():
+        location = f"{out}/{name}"
+        if name in ROUTED_TABLES:
+            read_output(spark, out, name).select(*schema.fieldNames()).write.parquet(location)
+        point_table(spark, name, schema, location)
+    return list(PIPELINE_TABLES)

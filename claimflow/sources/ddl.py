@@ -45,6 +45,16 @@ def create_table(
     )
 
 
+def point_table(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
+    """Let table ``name`` show the files at ``location``; it is declared if absent.
+
+    Readers see the earlier files until the switch, and those are kept.
+    """
+    create_table(spark, name, schema, location)
+    spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
+
+
 def drop_table(spark: SparkSession, name: str) -> None:
     """Remove table ``name`` from the catalog if it is there; its files are kept."""
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")

@@ -90,10 +90,9 @@ def test_gate_and_load_outputs_partition_their_input(spark, sf001):
     from claimflow.plans import messages as M
 
     messages = read_table(spark, sf001, "fnol_messages")
-    base = new_run_dir(spark, "gate-test")
-    stored = M.write_gated(M.gate(messages), f"{base}/events", f"{base}/quarantine")
-    events = spark.read.parquet(f"{base}/events").count()
-    refused = spark.read.parquet(f"{base}/quarantine").count()
+    stored = M.write_gated(M.gate(messages), new_run_dir(spark, "gate-test"))
+    events = M.conforming_events(stored).count()
+    refused = M.refused_messages(stored).count()
     assert events + refused == messages.count() == stored.count()
     assert events == stored.filter("ok").count()
 
