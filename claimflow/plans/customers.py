@@ -90,10 +90,12 @@ def build_versions(
     Exact repeated deliveries collapse, and among changes of one account in
     the same millisecond the highest ``seq`` wins. Arrival order plays no part.
     """
-    versions = version_rows(changes, table, version_time)
-    return latest_per_key(versions, ["account_id", "updated_at"], ["seq"]).select(
-        *CUSTOMER_VERSIONS.fieldNames()
-    )
+    return distinct_versions(version_rows(changes, table, version_time))
+
+
+def distinct_versions(rows: DataFrame) -> DataFrame:
+    """Version rows with one left per account and millisecond, that of the highest ``seq``."""
+    return latest_per_key(rows, ["account_id", "updated_at"], ["seq"]).select(*CUSTOMER_VERSIONS.fieldNames())
 
 
 def current_customers(versions: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ from claimflow.sources import avro, sinks
 from claimflow.sources.ddl import drop_table
 from claimflow.sources.numeric import fit_numerics
 from claimflow.sources.tables import read_table
+from claimflow.streaming import customers as stored_customers
 
 _VALIDATED_COLUMNS = [
     "claim_id",
@@ -91,8 +92,16 @@ def normalize_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_versions_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The versioned customers table: one row per account version, deletes included."""
-    return _versions(spark, source_dir)
+    """The versioned customers table: one row per account version, deletes included.
+
+    The change feed is appended to a stored version log, and the current view
+    of it is written beside it.
+    """
+    _tables(spark, source_dir)
+    root = new_run_dir(spark, "customers")
+    stored_customers.append_changes(read_table(spark, source_dir, "customers_cdc", streaming=True), root)
+    stored_customers.write_current(spark, root)
+    return stored_customers.read_versions(spark, root)
 
 
 def latest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
