@@ -8,29 +8,29 @@ NULL stays NULL instead of being filled from an older version.
 
 Plan shape (built for a key that may hold a large share of all facts):
 
-1. Facts and versions are cut into time buckets of ``bucket_seconds``.
-2. A small per-key table, at most one row per (key, bucket), gives the
-   version in force at the start of each bucket that holds facts: the last
-   version of every earlier bucket, carried forward with a running
-   ``last(ignorenulls)`` per key. Its size grows with the time span covered,
-   not with the number of facts.
-3. Facts, the versions of their bucket and the carried-in version are
-   unioned and sorted per (key, bucket); a running ``last(ignorenulls)``
-   gives each fact its version. The fact table is shuffled once, by
-   (key, bucket), so a hot key is spread over as many tasks as it has
-   buckets, and no fact is ever paired with more than one version.
-
-Nothing is collected to the driver, nothing is broadcast, and no pairs of
-facts and versions are formed.
+1. Facts and versions are unioned and sorted per key; a running
+   ``last(ignorenulls)`` gives each fact its version. Facts are shuffled once
+   and never paired with more than one version.
+2. A busy key would be one long sort in one task, so its rows are also cut into
+   time buckets. The version in force when a bucket starts is found from one row
+   per (busy key, bucket) and added to that bucket.
+
+Which keys are busy decides only how work is spread; results are the same for
+any choice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_SECONDS = 3600
 
+# A key with this share of all facts is busy: there are at most 1,000 of them.
+BUSY_SHARE = 0.001
+
 _FACT, _VERSION, _CARRY = 2, 1, 0
 
 
@@ -38,6 +38,16 @@ def _bucket(ts: Column, bucket_seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(int(bucket_seconds) * 1_000_000))
 
 
+def busy_keys(facts: DataFrame, key: str, share: float = BUSY_SHARE) -> list:
+    """The keys holding at least ``share`` of the facts, so at most ``1 / share`` values.
+
+    Runs a count per key right away, which reads only the key column.
+    """
+    total = facts.agg(F.count(F.lit(1))).scalar()
+    counts = facts.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return [r[0] for r in counts.filter(F.col("_n") >= total * F.lit(share)).select(key).collect()]
+
+
 def asof_lookup(
     facts: DataFrame,
     versions: DataFrame,
@@ -48,108 +58,67 @@ def asof_lookup(
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     version_col: str = "version",
     known_col: str = "key_known",
+    busy: Collection | None = None,
 ) -> DataFrame:
     """Attach to every fact the version in force at its time.
 
     Returns all fact rows (repeats kept) with two more columns:
     ``version_col``, a struct of every ``versions`` column except ``key``
     (NULL when no version precedes the fact), and ``known_col``, true when the
-    key has a version at any time. Facts or versions with a NULL time never
-    match.
+    key has a version at any time. Facts or versions with a NULL key or time
+    never match. ``busy`` names the keys to cut into time buckets; by default
+    they are looked up with :func:`busy_keys`.
     """
-    version_fields = [c for c in versions.columns if c != key]
-    tb = F.col(tiebreak) if tiebreak else F.lit(0).cast("long")
-
-    f = facts.select(
-        F.col(key).alias("_k"),
-        _bucket(F.col(fact_time), bucket_seconds).alias("_b"),
-        F.col(fact_time).alias("_t"),
-        F.struct(*[F.col(c) for c in facts.columns]).alias("_f"),
-    )
-    v = versions.filter(F.col(version_time).isNotNull()).select(
-        F.col(key).alias("_k"),
-        _bucket(F.col(version_time), bucket_seconds).alias("_b"),
-        F.col(version_time).alias("_t"),
-        tb.alias("_tb"),
-        F.struct(*[F.col(c) for c in version_fields]).alias("_v"),
-    )
-    v_type = v.schema["_v"].dataType
-    f_type = f.schema["_f"].dataType
-    tb_type = v.schema["_tb"].dataType
-    t_type = f.schema["_t"].dataType
-
-    # Step 2: the version in force when each fact bucket starts.
-    fact_buckets = f.select("_k", "_b").distinct()
-    last_per_bucket = v.groupBy("_k", "_b").agg(
-        F.max_by("_v", F.struct("_t", "_tb")).alias("_v")
+    busy = busy_keys(facts, key) if busy is None else list(busy)
+    # Facts without a key find no version, wherever they are; they are spread too.
+    is_busy = F.col(key).isNull() | (F.col(key).isin(busy) if busy else F.lit(False))
+
+    def placed(time_col: str) -> list[Column]:
+        return [
+            F.col(key).alias("_k"),
+            is_busy.alias("_busy"),
+            F.when(is_busy, _bucket(F.col(time_col), bucket_seconds)).alias("_b"),
+            F.col(time_col).alias("_t"),
+        ]
+
+    f = facts.select(*placed(fact_time), F.lit(_FACT).alias("_side"), F.struct(*facts.columns).alias("_f"))
+    v = versions.filter(F.col(key).isNotNull() & F.col(version_time).isNotNull()).select(
+        *placed(version_time),
+        F.lit(_VERSION).alias("_side"),
+        (F.col(tiebreak) if tiebreak else F.lit(0)).alias("_tb"),
+        F.struct(*[c for c in versions.columns if c != key]).alias("_v"),
+        F.lit(True).alias("_known"),
     )
-    per_key = fact_buckets.select(
-        "_k", "_b", F.lit(_CARRY).alias("_side"), F.lit(None).cast(v_type).alias("_v")
-    ).unionByName(last_per_bucket.select("_k", "_b", F.lit(_VERSION).alias("_side"), "_v"))
-    running = Window.partitionBy("_k").orderBy("_b", "_side").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    carry = (
-        per_key.select(
-            "_k",
-            "_b",
-            "_side",
-            F.last("_v", ignorenulls=True).over(running).alias("_v"),
-            (F.max("_side").over(Window.partitionBy("_k")) == F.lit(_VERSION)).alias("_known"),
-        )
-        .filter(F.col("_side") == F.lit(_CARRY))
-    )
-
-    # Step 3: facts take the last version at or before their time.
-    rows = (
-        carry.select(
-            "_k",
-            "_b",
-            F.lit(None).cast(t_type).alias("_t"),
-            F.lit(_CARRY).alias("_side"),
-            F.lit(None).cast(tb_type).alias("_tb"),
-            "_v",
-            "_known",
-            F.lit(None).cast(f_type).alias("_f"),
-        )
-        .unionByName(
-            v.select(
-                "_k",
-                "_b",
-                "_t",
-                F.lit(_VERSION).alias("_side"),
-                "_tb",
-                "_v",
-                F.lit(None).cast("boolean").alias("_known"),
-                F.lit(None).cast(f_type).alias("_f"),
-            )
-        )
-        .unionByName(
-            f.select(
-                "_k",
-                "_b",
-                "_t",
-                F.lit(_FACT).alias("_side"),
-                F.lit(None).cast(tb_type).alias("_tb"),
-                F.lit(None).cast(v_type).alias("_v"),
-                F.lit(None).cast("boolean").alias("_known"),
-                "_f",
-            )
-        )
-    )
-    in_bucket = Window.partitionBy("_k", "_b").orderBy(
-        F.col("_t").asc_nulls_first(), "_side", "_tb"
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    matched = F.when(F.col("_t").isNotNull(), F.last("_v", ignorenulls=True).over(in_bucket))
+    rows = v.unionByName(f, allowMissingColumns=True)
+    if busy:
+        rows = rows.unionByName(_carried(rows.filter(F.col("_busy") & F.col("_k").isNotNull())), allowMissingColumns=True)
+
+    in_bucket = Window.partitionBy("_k", "_b").orderBy(F.col("_t").asc_nulls_first(), "_side", "_tb")
+    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    matched = F.when(F.col("_t").isNotNull(), F.last("_v", ignorenulls=True).over(so_far))
+    known = F.coalesce(F.max("_known").over(whole), F.lit(False))
     return (
-        rows.select(
-            "_side",
-            "_f",
-            matched.alias(version_col),
-            F.coalesce(F.last("_known", ignorenulls=True).over(in_bucket), F.lit(False)).alias(
-                known_col
-            ),
-        )
+        rows.select("_side", "_f", matched.alias(version_col), known.alias(known_col))
         .filter(F.col("_side") == F.lit(_FACT))
         .select("_f.*", version_col, known_col)
     )
+
+
+def _carried(rows: DataFrame) -> DataFrame:
+    """For each (key, bucket) with facts, the last version of the buckets before it."""
+    per_bucket = rows.groupBy("_k", "_b").agg(
+        F.max("_side").alias("_last_side"),
+        F.max_by("_v", F.when(F.col("_side") == F.lit(_VERSION), F.struct("_t", "_tb"))).alias("_v"),
+    )
+    key = Window.partitionBy("_k").orderBy("_b")
+    before = key.rowsBetween(Window.unboundedPreceding, -1)
+    whole = key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return per_bucket.select(
+        "_k",
+        "_b",
+        F.lit(_CARRY).alias("_side"),
+        "_last_side",
+        F.last("_v", ignorenulls=True).over(before).alias("_v"),
+        F.max(F.col("_v").isNotNull()).over(whole).alias("_known"),
+    ).filter(F.col("_last_side") == F.lit(_FACT)).drop("_last_side")

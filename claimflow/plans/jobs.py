@@ -63,8 +63,14 @@ def _versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return K.build_versions(cdc)
 
 
+def _changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Version rows as the as-of join takes them: it settles ties and repeats itself."""
+    (cdc,) = _tables(spark, source_dir, "customers_cdc")
+    return K.version_rows(cdc)
+
+
 def _enriched(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.enrich(_claims(spark, source_dir), _versions(spark, source_dir))
+    return C.enrich(_claims(spark, source_dir), _changes(spark, source_dir))
 
 
 def _validated(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,7 +78,7 @@ def _validated(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.with_outcomes(_claims(spark, source_dir), _versions(spark, source_dir))
+    return C.with_outcomes(_claims(spark, source_dir), _changes(spark, source_dir))
 
 
 def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -256,7 +262,7 @@ def claims_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unmatched_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claims the as-of join drops, with the reason."""
-    return C.unmatched(_claims(spark, source_dir), _versions(spark, source_dir))
+    return C.unmatched(_claims(spark, source_dir), _changes(spark, source_dir))
 
 
 def rejected_claims(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -383,7 +389,7 @@ def claim_tables_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 def claim_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every claim's latest submission, how many there were, and its outcome."""
     (fnol,) = _tables(spark, source_dir, "auto_fnol")
-    return followup.claim_status(fnol, _versions(spark, source_dir))
+    return followup.claim_status(fnol, _changes(spark, source_dir))
 
 
 def repeated_losses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -421,7 +427,7 @@ def late_change_corrections(
 
 def claim_version_staleness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per enriched claim, the age of the customer version it was matched to."""
-    return C.version_staleness(_claims(spark, source_dir), _versions(spark, source_dir))
+    return C.version_staleness(_claims(spark, source_dir), _changes(spark, source_dir))
 
 
 def daily_outcome_totals(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,8 +22,8 @@ versions_st = st.lists(st.tuples(st.integers(0, 3), st.integers(0, 40), st.integ
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(facts=facts_st, versions=versions_st, bucket=st.sampled_from([3, 10, 3600]))
-def test_asof_matches_brute_force(spark, facts, versions, bucket):
+@given(facts=facts_st, versions=versions_st, bucket=st.sampled_from([3, 10, 3600]), busy=st.sampled_from([None, [], [1, 2]]))
+def test_asof_matches_brute_force(spark, facts, versions, bucket, busy):
     def ts(s):
         return None if s is None else BASE + dt.timedelta(seconds=s)
 
@@ -35,7 +35,7 @@ def test_asof_matches_brute_force(spark, facts, versions, bucket):
     )
     got = {
         r["fid"]: None if r["version"] is None else (r["version"]["vt"], r["version"]["seq"])
-        for r in asof_lookup(fdf, vdf, "k", "t", "vt", tiebreak="seq", bucket_seconds=bucket).collect()
+        for r in asof_lookup(fdf, vdf, "k", "t", "vt", tiebreak="seq", bucket_seconds=bucket, busy=busy).collect()
     }
     want = {}
     for i, (k, t) in enumerate(facts):
