@@ -5,7 +5,9 @@ Reading maps topic records onto the message layout the schema gate takes
 ``record_ts``), so :func:`claimflow.plans.messages.gate` and everything after
 it run unchanged on a live topic. Values framed with a schema-registry
 header (one magic byte, then a 4-byte big-endian schema id) keep the id;
-JSON payloads follow the header. Writing publishes keyed records (the
+JSON payloads follow the header. Producers that write Avro behind it need
+``from_avro`` of the spark-avro package to be applied first: the gate refuses
+such bytes. Writing publishes keyed records (the
 account id as text, the ten claim fields as JSON) with a checkpoint.
 
 The Kafka connector is not part of every Spark installation; where it is
