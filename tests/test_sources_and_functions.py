@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimflow.functions import epoch_seconds_to_timestamp, is_false, is_true, parse_ymd, utc_date
+from claimflow.plans import claims as C
 from claimflow.plans import customers as K
 from claimflow.plans import jobs
 from claimflow.plans import messages as M
@@ -130,15 +131,20 @@ def test_load_dimension_rules(spark):
     }
 
 
+def _window_sums(spark, source):
+    """The window sums as they are computed, before the job stores them."""
+    return C.loss_sums(jobs._validated(spark, source), "record_ts")
+
+
 def test_flagship_plan_shape(spark, sf001):
-    plan = jobs.thirty_second_sums(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plan = _window_sums(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert "BroadcastExchange" not in plan
     assert "Python" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_claim_scan_is_pruned(spark, sf001):
-    df = jobs.thirty_second_sums(spark, sf001)
+    df = _window_sums(spark, sf001)
     scans = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "auto_fnol" in line]
     assert scans and all("claim_id" not in s for s in scans)
 
@@ -160,7 +166,7 @@ def test_topic_records_map_to_messages(spark):
 
 
 def test_customer_and_enrichment_plans_stay_distributed(spark, sf001):
-    for job in (jobs.latest_customers, jobs.claims_enrichment, jobs.customer_version_history):
+    for job in (jobs.latest_customers, jobs._enriched, jobs.customer_version_history):
         df = job(spark, sf001)
         df.write.format("noop").mode("overwrite").save()
         plan = df._jdf.queryExecution().executedPlan().toString()
