@@ -14,11 +14,10 @@ from claimflow.llm import words
 from claimflow.llm.labelled import in_fold, labelled_texts
 
 GRAMS = (5, 7)
-BITS = 20
 
 
 def char_grams(text: str) -> np.ndarray:
-    """Hashed n-grams of the text's code points, A-Z in lower case, with a blank at both ends."""
+    """32-bit hashes of the text's n-grams of code points, A-Z in lower case, with a blank at both ends."""
     codes = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)
     codes = codes + np.uint32(32) * ((codes >= 65) & (codes <= 90))
     out = []
@@ -30,54 +29,84 @@ def char_grams(text: str) -> np.ndarray:
             value += codes[k : k + count]
         value ^= value >> np.uint32(15)
         value *= np.uint32(0x2C1B3C6D + 2 * n)
-        out.append(value >> np.uint32(32 - BITS))
+        value ^= value >> np.uint32(16)
+        out.append(value)
     return np.concatenate(out)
 
 
 @dataclass
 class RatioModel:
-    """Linear model on present n-grams; each counts by its log ratio between the classes."""
+    """Linear model on present n-grams; each counts by its log ratio between the classes.
 
+    grams: sorted hashes of the n-grams that count, each with its ratio and weight.
+    """
+
+    grams: np.ndarray
     ratio: np.ndarray
     weight: np.ndarray
     bias: float
 
+    def __post_init__(self):
+        self.starts = np.zeros(1 << 22, bool)  # sorts out most other n-grams before the search
+        self.starts[self.grams >> np.uint32(10)] = True
+
+    def places(self, grams: np.ndarray) -> np.ndarray:
+        """Where the model's n-grams among ``grams`` stand in its table, each once."""
+        grams = words.distinct(grams[self.starts[grams >> np.uint32(10)]])
+        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
+        return at[self.grams[at] == grams]
+
     def score(self, text: str) -> float:
-        grams = char_grams(text)
-        grams = words.distinct(grams[self.ratio[grams] != 0])
-        ratio = self.ratio[grams]
+        at = self.places(char_grams(text))
+        ratio = self.ratio[at]
         size = np.sqrt(np.dot(ratio, ratio)) + 1e-6
-        return float(1 / (1 + np.exp(-np.clip(np.dot(self.weight[grams], ratio) / size + self.bias, -30, 30))))
+        return float(1 / (1 + np.exp(-np.clip(np.dot(self.weight[at], ratio) / size + self.bias, -30, 30))))
+
+
+def log_ratios(grams: list[np.ndarray], y: np.ndarray, least_docs: int, least_ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted n-grams that tell the classes apart, and their log-count ratios.
+
+    ``grams`` holds each text's distinct n-grams in order. They are counted in
+    16 ranges of hashes, so that few are copied at a time.
+    """
+    positive = int(y.sum())
+    edges = np.arange(1, 16, dtype=np.uint32) << np.uint32(28)
+    cuts = [[0, *np.searchsorted(g, edges), len(g)] for g in grams]
+    kept, ratios = [], []
+    for part in range(16):
+        pick = lambda label, part=part: [g[c[part] : c[part + 1]] for g, c, own in zip(grams, cuts, y, strict=True) if own == label]
+        toxic = np.sort(np.concatenate(pick(1)))
+        found, count = np.unique(np.concatenate([toxic, *pick(0)]), return_counts=True)
+        found, count = found[count >= least_docs], count[count >= least_docs]
+        with_toxic = np.searchsorted(toxic, found, "right") - np.searchsorted(toxic, found)
+        ratio = np.log((with_toxic + 1) / (positive + 1)) - np.log((count - with_toxic + 1) / (len(y) - positive + 1))
+        kept.append(found[np.abs(ratio) >= least_ratio])
+        ratios.append(ratio[np.abs(ratio) >= least_ratio])
+    return np.concatenate(kept), np.concatenate(ratios)
 
 
 def fit(texts: list[str], y: np.ndarray, least_docs: int = 3, least_ratio: float = 1.5, steps: int = 80) -> RatioModel:
     """Fit on labelled texts; without both classes every score is the share of label 1."""
-    zero = np.zeros(1 << BITS, np.float32)
     positive = int(y.sum())
     if positive in (0, len(y)):
         share = (positive + 0.01) / (len(y) + 0.1)
-        return RatioModel(zero, zero, float(np.log(share / (1 - share))))
+        return RatioModel(np.zeros(0, np.uint32), np.zeros(0), np.zeros(0), float(np.log(share / (1 - share))))
     grams = [words.distinct(char_grams(t)) for t in texts]
-    counts = np.zeros((2, 1 << BITS), np.float32)
-    for label, found in zip(y, grams, strict=True):
-        counts[label, found] += 1
-    ratio = np.log((counts[1] + 1) / (positive + 1)) - np.log((counts[0] + 1) / (len(y) - positive + 1))
-    ratio[(counts.sum(axis=0) < least_docs) | (np.abs(ratio) < least_ratio)] = 0
-    grams = [g[ratio[g] != 0] for g in grams]
-    doc = np.repeat(np.arange(len(y)), [len(g) for g in grams])
-    used, at = np.unique(np.concatenate(grams), return_inverse=True)
-    value = ratio[used][at]
+    known, ratio = log_ratios(grams, y, least_docs, least_ratio)
+    model = RatioModel(known, ratio, np.zeros(len(known)), 0.0)
+    places = [model.places(g) for g in grams]
+    doc, at = np.repeat(np.arange(len(y)), [len(p) for p in places]), np.concatenate(places)
+    value = ratio[at]
     value /= (np.sqrt(np.bincount(doc, value**2, len(y))) + 1e-6)[doc]
-    w, slope, b = np.zeros(len(used)), np.full(len(used), 1e-9), 0.0
+    w, slope, b = model.weight, np.full(len(known), 1e-9), 0.0
     for _ in range(steps):
         error = 1 / (1 + np.exp(-(np.bincount(doc, w[at] * value, len(y)) + b))) - y
-        grad = np.bincount(at, error[doc] * value, len(used)) + 1e-3 * w
+        grad = np.bincount(at, error[doc] * value, len(known)) + 1e-3 * w
         slope += grad**2
         w -= grad / np.sqrt(slope)
         b -= 8 * error.mean()
-    weight = zero.copy()
-    weight[used] = w
-    return RatioModel(ratio.astype(np.float32), weight, b)
+    model.bias = float(b)
+    return model
 
 
 def score_toxicity(
@@ -94,8 +123,8 @@ def score_toxicity(
     """Probability that each text is toxic, as ``labels`` marks toxic texts.
 
     The model is fitted on at most ``sample_rows`` labelled rows outside the
-    held-out fold, then broadcast (8 MB at every input size), and scores every
-    whole text in one scan. Only the text enters a score. Returns one row per
+    held-out fold, then broadcast (4 MB and 20 bytes for each n-gram that counts),
+    and scores every whole text in one scan. Only the text enters a score. Returns one row per
     input row: the id, ``held_out``, ``score`` and ``predicted``.
 
     Null and empty texts get the score of a text without known n-grams. Equal

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimflow.llm.fingerprint import Signer, fingerprint_texts, likeness, phrase_ends, signature
 from claimflow.llm.likelihood import score_likelihood
 from claimflow.llm.quality import score_quality
-from claimflow.llm.toxicity import remove_toxic, score_toxicity
+from claimflow.llm.toxicity import GRAMS, char_grams, remove_toxic, score_toxicity
 from tests.llm.rows import odd_texts, sentence, table
 
 
@@ -41,6 +41,13 @@ def test_held_out_rows_are_classified(spark, score, label):
     assert sum(r.predicted == r[label] for r in held) >= 0.95 * len(held)
 
 
+def test_different_phrases_count_apart():
+    text = "".join(random.Random(4).choices("abcdefghijklmnopqrstuvwxyz", k=300_000))
+    padded = f" {text} "
+    different = sum(len({padded[i : i + n] for i in range(len(padded) - n + 1)}) for n in GRAMS)
+    assert len(set(char_grams(text).tolist())) > 0.999 * different
+
+
 def test_scores_without_labels_or_with_one_class(spark):
     docs, labels = labelled(spark, "toxic")
     for few in (labels.where("false"), labels.where("toxic = 0"), labels.withColumn("toxic", F.lit(None).cast("int"))):
