@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from claimflow.llm.fingerprint import Signer, fingerprint_texts, likeness, phrase_ends, signature
-from claimflow.llm.likelihood import score_likelihood
+from claimflow.llm.likelihood import CLASSES, RARE, WindowNet, fit, huffman, score_likelihood
 from claimflow.llm.quality import score_quality
 from claimflow.llm.toxicity import GRAMS, char_grams, remove_toxic, score_toxicity
 from tests.llm.rows import odd_texts, sentence, table
@@ -67,6 +68,29 @@ def test_likelihood_prefers_the_language_it_was_trained_on(spark):
     assert [(r.n_words, r.log_likelihood, r.per_word) for r in rows if r.doc_id >= 5000] == [(0, 0, None)] * 2
 
 
+def test_vocabulary_grows_with_the_corpus(spark):
+    names = [f"w{i:04d}" for i in range(2000)]  # all of one length
+    texts = table(spark, {i: " ".join(names[: 500 * (1 + i % 4)]) for i in range(24)} | {99: "once upon"}).select("text")
+    assert len(fit(texts).vocabulary) == 2000
+    assert len(fit(texts.where("text not like '%w0500%'")).vocabulary) == 500
+
+
+def test_likelihood_of_tables_without_words(spark):
+    assert score_likelihood(table(spark, {})).count() == 0
+    rows = score_likelihood(table(spark, {1: None, 2: "", 3: "one two"}).repartition(6)).collect()
+    assert {r.doc_id: r.n_words for r in rows} == {1: 0, 2: 0, 3: 2}
+
+
+def test_every_word_has_its_share_of_the_probability():
+    counts = np.random.default_rng(0).integers(1, 99, 700)
+    up, depth = huffman(counts)
+    weights = np.random.default_rng(1).normal(0, 0.5, (64 + CLASSES + len(up), 16)).astype(np.float32)
+    net = WindowNet(np.arange(700 - RARE, dtype=np.uint64), np.ones(RARE + 1), up, depth, weights, 2)
+    logs = net.log_probabilities(np.tile([[3, 50, 70, 699]], (700, 1)), np.arange(700))
+    assert len(set(logs.tolist())) == 700
+    assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
+
+
 def plain_ends(text: str) -> list[int]:
     seen, ends, start = set(), [], 0
     for end in range(1, len(text) + 1):
