@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.llm.decontaminate import benchmark_hits
+from claimflow.llm.filter_audit import audit_filters, document_filters
 from claimflow.llm.likelihood import score_likelihood
 from claimflow.llm.line_dedup import dedup_lines
 from claimflow.llm.near_dedup import NearDedup, near_duplicates
@@ -64,3 +65,20 @@ def packed_sequences(spark: SparkSession, source_dir: str, tokenizer_dir: str |
 def likelihood_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Masked pseudo-likelihood of every document under a network trained on all of them."""
     return score_likelihood(_table(spark, source_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five text filters remove from each language at every step of all their orders."""
+    docs, labels = _table(spark, source_dir, "documents"), _table(spark, source_dir, "labels")
+    # Texts are read and judged before the join, which then moves only the verdicts.
+    fails = {f"fails_{name}": condition for name, condition in document_filters(F.col("text")).items()}
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
+    judged = docs.select("doc_id", "lang", digest, *[condition.alias(name) for name, condition in fails.items()])
+    known = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    return audit_filters(
+        judged.join(known, "doc_id", "left"),
+        {name[-1]: F.col(name) for name in fails},
+        F.col("lang"),
+        {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1},
+        ("E", F.col("digest")),
+    )
