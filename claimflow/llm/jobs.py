@@ -14,6 +14,7 @@ from claimflow.llm.line_dedup import dedup_lines
 from claimflow.llm.near_dedup import NearDedup, near_duplicates
 from claimflow.llm.packing import pack_documents
 from claimflow.llm.quality import score_quality
+from claimflow.llm.sharding import shard_documents
 from claimflow.llm.toxicity import score_toxicity
 from claimflow.sources.tables import table_path
 
@@ -82,3 +83,15 @@ def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
         {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1},
         ("E", F.col("digest")),
     )
+
+
+def mixed_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's place in 24 shards with the same mixture of sources."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = _table(spark, source_dir, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    placed = shard_documents(docs, 24)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
