@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow.llm.collocations import mine_collocations
 from claimflow.llm.decontaminate import benchmark_hits
 from claimflow.llm.filter_audit import audit_filters, document_filters
 from claimflow.llm.likelihood import score_likelihood
@@ -95,3 +96,8 @@ def mixed_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of two and three words that belong together most."""
+    return mine_collocations(_table(spark, source_dir, "documents"))
