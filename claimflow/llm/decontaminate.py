@@ -55,13 +55,13 @@ def _windows(size: int):
 class WindowSet:
     """Benchmark windows of all lengths, for lookup from arrays of hashes."""
 
-    def __init__(self, rows: list[tuple[str, int, int, int]]):
+    def __init__(self, rows: list[tuple[str | None, int, int, int]]):
         self.filters: dict[int, np.ndarray] = {}
-        self.items: dict[tuple[int, int, int], set[str]] = {}
+        self.items: dict[tuple[int, int, int], set[str]] = {}  # empty for windows of items without an id
         for item, length, key, check in rows:
             seen = self.filters.setdefault(length, np.zeros(1 << _FILTER_BITS, bool))
             seen[key & ((1 << _FILTER_BITS) - 1)] = True
-            self.items.setdefault((length, key, check), set()).add(item)
+            self.items.setdefault((length, key, check), set()).update([] if item is None else [item])
         self.keys = {n: np.unique(np.array([k for size, k, _ in self.items if size == n], np.int64)) for n in self.filters}
 
     def look_up(self, hashes: np.ndarray, length: int) -> np.ndarray:
@@ -101,7 +101,7 @@ def _scan(windows):
                             keys = words.window_hashes(hashes[a:b], length)[places - a].view(np.int64)
                             checks = words.window_hashes(second, length)[places - a].view(np.int64)
                             for pair in set(zip(keys.tolist(), checks.tolist(), strict=True)):
-                                if named := table.items.get((length, *pair)):
+                                if (named := table.items.get((length, *pair))) is not None:
                                     found |= named
                                     here = places[(keys == pair[0]) & (checks == pair[1])] - a
                                     np.add.at(mark, here, 1)
@@ -125,7 +125,6 @@ def _scan(windows):
 def window_sets(benchmark: DataFrame, stage: Stage, window: int, max_broadcast: int, item_id_col: str, item_text_col: str) -> list:
     """Broadcast window sets of at most about ``max_broadcast`` windows that together hold all."""
     items = benchmark.select(F.col(item_id_col).cast("string").alias("item"), F.col(item_text_col).cast("string").alias("text"))
-    items = items.where(F.col("item").isNotNull())
     windows = stage.keep(items.mapInArrow(_windows(window), "item string, length int, key long, check long").distinct())
     parts = max(1, math.ceil(windows.count() / max_broadcast))
     tables = []
@@ -155,23 +154,30 @@ def benchmark_hits(
     items with an occurring window, as text, sorted).
 
     The window set is broadcast while it has at most ``max_broadcast`` windows
-    (about 300 bytes each). A larger benchmark is cut into parts by item; each
-    part is broadcast and scanned in turn and the hits are joined by id.
-
-    Null and empty texts have no words and no hits, items without words have
-    no windows, and a row without an id is scanned like any other. Repeated
-    items count once by their id.
+    (about 300 bytes each). For a larger benchmark the documents are stored with a
+    key per row, the windows are cut into parts that are broadcast and scanned for
+    one after the other, and the hits are joined by that key.
+
+    Null and empty texts have no words and no hits, and items without words have
+    no windows. Windows of an item without an id count, but ``items`` leaves it
+    out. Document rows without an id or with repeated ids are scanned each on its
+    own. Repeated items count once by their id.
     """
     stage = Stage(docs, "benchmark-windows")
-    texts = docs.select(F.col(id_col).alias("_row"), F.col(text_col).cast("string").alias("_text"))
-    row_type = docs.schema[id_col].dataType.simpleString()
-    schema = f"_row {row_type}, n_words long, hits array<long>, spans array<long>, items array<string>"
     tables = window_sets(benchmark, stage, window, max_broadcast, item_id_col, item_text_col)
-    scans = [texts.mapInArrow(_scan(table), schema) for table in tables]
-    found = scans[0]
-    if len(scans) > 1:
-        found = _joined([stage.keep(scan) for scan in scans])
-    return found.select(F.col("_row").alias(id_col), "n_words", F.size("hits").cast("long").alias("n_hit"), "spans", "items")
+    texts = docs.select(F.col(id_col).alias("_row"), F.col(text_col).cast("string").alias("_text"))
+    if len(tables) == 1:
+        found = texts.mapInArrow(_scan(tables[0]), _hits_schema(texts)).withColumnRenamed("_row", id_col)
+    else:
+        texts = stage.keep(texts.select(F.col("_row").alias("_id"), F.monotonically_increasing_id().alias("_row"), "_text"))
+        keyed = texts.select("_row", "_text")
+        found = _joined([stage.keep(keyed.mapInArrow(_scan(table), _hits_schema(keyed))) for table in tables])
+        found = found.join(texts.select("_row", F.col("_id").alias(id_col)), "_row")
+    return found.select(id_col, "n_words", F.size("hits").cast("long").alias("n_hit"), "spans", "items")
+
+
+def _hits_schema(texts: DataFrame) -> str:
+    return f"_row {texts.schema['_row'].dataType.simpleString()}, n_words long, hits array<long>, spans array<long>, items array<string>"
 
 
 def _joined(scans: list[DataFrame]) -> DataFrame:
@@ -196,10 +202,11 @@ def remove_contaminated(
     """``docs`` without the rows in which a benchmark window occurs.
 
     Hits are those of :func:`benchmark_hits`. Rows are filtered in the scan
-    that finds the hits, once for each window set; their columns stay as they
-    are.
+    that finds the hits; their columns stay as they are. With several window
+    sets, what each leaves is stored, so that a task holds one set at a time.
     """
-    for table in window_sets(benchmark, Stage(docs, "benchmark-windows"), window, max_broadcast, item_id_col, item_text_col):
+    stage = Stage(docs, "benchmark-windows")
+    for part, table in enumerate(window_sets(benchmark, stage, window, max_broadcast, item_id_col, item_text_col)):
         scan = _scan(table)
 
         def keep(batches: Iterator[pa.RecordBatch], scan=scan) -> Iterator[pa.RecordBatch]:
@@ -209,7 +216,7 @@ def remove_contaminated(
                 hits = next(iter(scan([rows]))).column("hits")
                 yield batch.filter(pc.equal(pc.list_value_length(hits), 0))
 
-        docs = docs.mapInArrow(keep, docs.schema)
+        docs = (stage.keep(docs) if part else docs).mapInArrow(keep, docs.schema)
     return docs
 
 
