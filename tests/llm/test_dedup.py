@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
 
@@ -92,6 +93,16 @@ def test_repeated_lines_equal_brute_force(spark):
     assert dedup_lines(table(spark, {})).count() == 0
 
 
+def test_lines_keep_columns_of_any_name(spark):
+    line = "a line that is long enough"
+    names = ["_doc", "_drop", "_lines", "doc", "row", "h", "keeper", "drop"]
+    rows = [(i, line, *range(len(names))) for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{n} long" for n in names))
+    out = dedup_lines(docs)
+    assert out.columns == [*docs.columns, "n_lines", "n_dropped"]
+    assert sorted(map(tuple, out.collect())) == [(i, line if i == 3 else "", *range(len(names)), 1, int(i < 3)) for i in range(4)]
+
+
 def test_lines_do_not_depend_on_the_number_of_batches(spark):
     docs = table(spark, odd_texts(4))
     results = [sorted(map(tuple, dedup_lines(docs, batches=n, fanout=2).select("doc_id", "text").collect())) for n in (1, 5)]
@@ -132,9 +143,21 @@ def test_benchmark_hits_equal_brute_force(spark, max_broadcast):
     assert {r.doc_id for r in kept.collect()} == {i for i, w in want.items() if not w[1]}
 
 
-def test_passages_are_cut_out(spark):
-    import random
+@pytest.mark.parametrize("max_broadcast", [1_000_000, 2])
+def test_hits_need_no_ids(spark, max_broadcast):
+    """Rows without an id or sharing one are told apart, and items without an id count, at every size."""
+    rng = random.Random(5)
+    passage, other = sentence(rng, 12), sentence(rng, 14)
+    benchmark = spark.createDataFrame([(None, passage), ("b", other)], "item_id string, text string")
+    docs = table(spark, [(None, passage), (1, "clean words only"), (1, other), (1, f"x {passage} {other}"), (None, None)])
+    got = benchmark_hits(docs, benchmark, max_broadcast=max_broadcast).collect()
+    rows = sorted((r.doc_id or 0, r.n_words, r.n_hit, r["items"]) for r in got)
+    assert rows == [(0, 0, 0, []), (0, 12, 12, []), (1, 3, 0, []), (1, 14, 14, ["b"]), (1, 27, 26, ["b"])]
+    left = remove_contaminated(docs, benchmark, max_broadcast=max_broadcast).collect()
+    assert sorted(str(r.text) for r in left) == ["None", "clean words only"]
 
+
+def test_passages_are_cut_out(spark):
     passage = sentence(random.Random(3), 12)
     benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
     out = remove_passages(table(spark, {1: f"Before, {passage}; after é.", 2: "clean", 3: None}), benchmark)
