@@ -34,8 +34,8 @@ KEY_BITS = 48
 FILTER_BITS = 28
 
 # Text whose phrases are sorted together in one task, and keys held by a task.
-BUCKET_BYTES = 8_000_000
-HELD_KEYS = 6_000_000
+BUCKET_BYTES = 2_000_000
+HELD_KEYS = 2_000_000
 
 # Parts in which a language's phrases are ranked before the best are put together.
 RANK_PARTS = 64
@@ -133,7 +133,7 @@ def count_phrases(texts: DataFrame, bitmap: bytes, longest: int) -> DataFrame:
         bits = np.frombuffer(shared.value, np.uint8)
         for batch in batches:
             names = batch.column("lang").to_pylist()
-            for data, begin, stop, row, counts, found in _phrases(batch, longest, 4_000_000):
+            for data, begin, stop, row, counts, found in _phrases(batch, longest, 1_000_000):
                 text = data.tobytes().lower()
                 langs, sizes, phrases, totals = [], [], [], []
                 for size, (keys, starts) in enumerate(found, 1):
