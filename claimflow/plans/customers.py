@@ -11,6 +11,7 @@ claims submitted before it still see the older version, later ones see none.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,13 +47,14 @@ _SOURCE_ATTRIBUTES = [
 _VERSION_ORDER = ["updated_at", "seq"]
 
 
-def normalize_customers(changes: DataFrame, version_time: str = "commit") -> DataFrame:
+def normalize_customers(changes: DataFrame, version_time: str = "commit", keep: Sequence[str] = ()) -> DataFrame:
     """Rename the source columns, cast the id and expiry, stamp the version time.
 
     ``version_time="commit"`` stamps each change with its commit time
     truncated to the millisecond, so replays give the same versions.
     ``"processing"`` stamps the job's clock instead, one instant per query.
-    Text columns are kept exactly (no trimming or case change).
+    Text columns are kept exactly (no trimming or case change), as are columns
+    named in ``keep``.
     """
     stamp = processing_time() if version_time == "processing" else truncate_to_millis("change_ts")
     return changes.select(
@@ -63,6 +65,7 @@ def normalize_customers(changes: DataFrame, version_time: str = "commit") -> Dat
         "seq",
         "op",
         "src_table",
+        *keep,
     )
 
 

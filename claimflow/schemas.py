@@ -113,7 +113,40 @@ EXPIRY_UPDATES = _schema(
     ("new_expiry", StringType()),
 )
 
+_SOURCE_CUSTOMER = (
+    ("ACCOUNT_ID", LongType()),
+    ("FIRST_NAME", StringType()),
+    ("LAST_NAME", StringType()),
+    ("DOB", StringType()),
+    ("STATE_OF_RESIDENCE", StringType()),
+    ("EMAIL", StringType()),
+    ("DRIVERS_LICENSE_NUM", StringType()),
+    ("POLICY_EXPIRATION_DATE", TimestampType()),
+)
+
+# The customer feed as stored on its topic, with heartbeats (op H).
+CUSTOMER_TOPIC = _schema(
+    ("topic_offset", LongType()),
+    ("record_ts", TimestampType()),
+    ("op", StringType()),
+    ("seq", LongType()),
+    ("change_ts", TimestampType()),
+    *_SOURCE_CUSTOMER,
+)
+
+# Customer rows read from the source table range by range.
+CUSTOMER_SNAPSHOT = _schema(
+    ("snapshot_row", LongType()),
+    ("first_id", LongType()),
+    ("last_id", LongType()),
+    ("low_seq", LongType()),
+    ("high_seq", LongType()),
+    *_SOURCE_CUSTOMER,
+)
+
 INPUT_SCHEMAS = {
+    "customer_topic": CUSTOMER_TOPIC,
+    "customer_snapshot": CUSTOMER_SNAPSHOT,
     "auto_fnol": AUTO_FNOL,
     "fnol_messages": FNOL_MESSAGES,
     "customers_cdc": CUSTOMERS_CDC,
