@@ -62,3 +62,18 @@ def prior_max(
     return rows.join(carried, "_blk").select(
         *df.columns, F.greatest(F.col("_in_block"), F.col("_carried")).alias(out_col)
     )
+
+
+def running_totals(df: DataFrame, order_col: str, value_cols: list[str], block_size: int = 1024) -> DataFrame:
+    """Each of ``value_cols`` summed over all rows up to this one in ``order_col`` order.
+
+    ``order_col`` is a unique integer column.
+    """
+    rows = df.withColumn("_blk", _block(order_col, block_size))
+    until = Window.partitionBy("_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy("_blk").agg(*[F.sum(c).alias(f"_sum_{c}") for c in value_cols])
+    carried = blocks.select("_blk", *[F.coalesce(F.sum(f"_sum_{c}").over(before), F.lit(0)).alias(f"_carried_{c}") for c in value_cols])
+    inside = rows.withColumns({c: F.sum(c).over(until) for c in value_cols})
+    totals = {c: F.col(c) + F.col(f"_carried_{c}") for c in value_cols}
+    return inside.join(carried, "_blk").withColumns(totals).select(df.columns)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from claimflow.functions import epoch_seconds_to_timestamp, is_false, is_true, parse_ymd
 from claimflow.operators.asof import DEFAULT_BUCKET_SECONDS, asof_lookup
 from claimflow.operators.routing import first_route, route_labels
+from claimflow.operators.sequence import running_totals
 from claimflow.operators.windows import THIRTY_SECONDS, tumble, window_sum
 from claimflow.schemas import CUSTOMER_ATTRIBUTES
 
@@ -251,6 +252,18 @@ def triage_split(validated: DataFrame, limit: int = AMOUNT_LIMIT) -> DataFrame:
     )
 
 
+def review_limits(validated_claims: DataFrame) -> DataFrame:
+    """For every amount, how many claims and how much loss pass straight through if the limit lies just above it.
+
+    Counts per amount are added up in blocks of their own, so no task orders them all.
+    """
+    ready = validated_claims.filter(is_true("police_report_uploaded") & is_false("pictures_needed"))
+    amounts = ready.groupBy("amount_of_loss").agg(
+        F.count(F.lit(1)).alias("claims"), F.sum(F.col("amount_of_loss").cast("long")).alias("total_loss")
+    )
+    return running_totals(amounts, "amount_of_loss", ["claims", "total_loss"])
+
+
 def validated(enriched: DataFrame) -> DataFrame:
     return enriched.filter(validation_rules()["validated"])
 

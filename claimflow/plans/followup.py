@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions import truncate_to_millis
 from claimflow.operators.asof import asof_lookup
+from claimflow.operators.windows import THIRTY_SECONDS, tumble
 from claimflow.plans import claims as C
 from claimflow.plans import customers as K
 from claimflow.schemas import AUTO_FNOL, CLAIM_DEFAULTS, CLAIMS
@@ -100,15 +101,61 @@ def outcomes_after_updates(claims: DataFrame, versions: DataFrame, requests: Dat
 def corrected_outcomes(stored: DataFrame, late_changes: DataFrame, versions: DataFrame) -> DataFrame:
     """Stored outcomes brought up to date with customer changes that came late.
 
-    Only claims of accounts with such a change are joined again, to ``versions``,
-    the log with the late changes in it. Returns every stored row, with
-    ``old_version_seq``, ``old_outcome`` and ``corrected``, which tells whether
-    either differs.
+    Returns every stored row, with ``old_version_seq``, ``old_outcome`` and
+    ``corrected``, which tells whether either differs.
     """
     accounts = K.version_rows(late_changes).select("account_id").distinct()
-    old = {"old_version_seq": F.col("version_seq"), "old_outcome": F.col("outcome")}
-    kept = stored.join(accounts, "account_id", "left_anti").withColumns(old)
-    claims = stored.join(accounts, "account_id", "left_semi").withColumns(old).select(*CLAIMS.fieldNames(), *old)
-    again = C.with_outcomes(claims, versions.join(accounts, "account_id", "left_semi"), keep=list(old))
+    kept = _with_old(stored.join(accounts, "account_id", "left_anti"))
+    return kept.withColumn("corrected", F.lit(False)).unionByName(outcomes_again(stored, late_changes, versions))
+
+
+_OLD = {"old_version_seq": "version_seq", "old_outcome": "outcome"}
+
+
+def _with_old(stored: DataFrame) -> DataFrame:
+    return stored.withColumns({old: F.col(name) for old, name in _OLD.items()})
+
+
+def outcomes_again(stored: DataFrame, late_changes: DataFrame, versions: DataFrame) -> DataFrame:
+    """The stored claims of accounts with late changes, joined again; columns as in :func:`corrected_outcomes`.
+
+    ``versions`` is the log with the late changes in it.
+    """
+    accounts = K.version_rows(late_changes).select("account_id").distinct()
+    claims = _with_old(stored.join(accounts, "account_id", "left_semi")).select(*CLAIMS.fieldNames(), *_OLD)
+    again = C.with_outcomes(claims, versions.join(accounts, "account_id", "left_semi"), keep=list(_OLD))
     same = F.col("version_seq").eqNullSafe(F.col("old_version_seq")) & (F.col("outcome") == F.col("old_outcome"))
-    return kept.unionByName(again).withColumn("corrected", ~same)
+    return again.withColumn("corrected", ~same)
+
+
+def window_entries(outcomes: DataFrame, column: str = "outcome", sign: int = 1) -> DataFrame:
+    """Validated loss and number of claims per 30-second record-time window, as entries to add up.
+
+    ``column`` holds the outcome; with ``sign`` -1 the claims are taken out.
+    """
+    validated = tumble(outcomes.filter(F.col(column).isin(*C.VALIDATED_OUTCOMES)), "record_ts", THIRTY_SECONDS)
+    return validated.groupBy("window_start", "window_end").agg(
+        (sign * F.sum(F.col("amount_of_loss").cast("long"))).alias("loss"), (sign * F.count(F.lit(1))).alias("claims")
+    )
+
+
+def window_totals(entries: DataFrame) -> DataFrame:
+    """Window sums from all entries stored so far; windows left without a claim have no row."""
+    totals = entries.groupBy("window_start", "window_end").agg(F.sum("loss").alias("loss_sums"), F.sum("claims").alias("claims"))
+    return totals.filter(F.col("claims") > 0).drop("claims")
+
+
+def window_corrections(changed: DataFrame) -> DataFrame:
+    """Entries that correct the stored sums for claims whose outcome changed."""
+    both = window_entries(changed).unionByName(window_entries(changed, "old_outcome", sign=-1))
+    net = both.groupBy("window_start", "window_end").agg(F.sum("loss").alias("loss"), F.sum("claims").alias("claims"))
+    return net.filter((F.col("loss") != 0) | (F.col("claims") != 0))
+
+
+def changed_windows(entries: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Stored and corrected sum of every window that the corrections change, null where it has no row."""
+    windows = corrections.select("window_start", "window_end")
+    old = window_totals(entries.join(windows, ["window_start", "window_end"], "left_semi")).withColumnRenamed("loss_sums", "old_loss_sums")
+    new = window_totals(entries.join(windows, ["window_start", "window_end"], "left_semi").unionByName(corrections))
+    both = old.join(new, ["window_start", "window_end"], "full")
+    return both.filter(~F.col("old_loss_sums").eqNullSafe(F.col("loss_sums")))

@@ -22,13 +22,14 @@ from claimflow.operators.versions import utc_instant
 from claimflow.operators.windows import THIRTY_SECONDS, tumble
 from claimflow.plans import claims as C
 from claimflow.plans import customers as K
-from claimflow.plans import followup
+from claimflow.plans import followup, handover
 from claimflow.plans import messages as M
 from claimflow.plans import profiling as P
 from claimflow.plans.pipeline import publish_tables, read_output, run_batch
 from claimflow.schemas import CLAIM_FIELDS, ENRICHED_COLUMNS, WINDOW_SUMS
 from claimflow.session import checkpoint_root, new_run_dir, use_utc
 from claimflow.sources import avro, sinks
+from claimflow.sources.avro_messages import read_messages, write_messages
 from claimflow.sources.ddl import drop_table
 from claimflow.sources.numeric import fit_numerics
 from claimflow.sources.tables import read_table
@@ -201,6 +202,17 @@ def numeric_best_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     return fit_numerics(decimals)
 
 
+def snapshot_handover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customers table from a snapshot read range by range and the changes made meanwhile; stored."""
+    snapshot, cdc = _tables(spark, source_dir, "customer_snapshot", "customers_cdc")
+    return _stored(spark, handover.hand_over(snapshot, cdc), "customers")
+
+
+def customer_source_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose row in the source table contradicts the change feed."""
+    return handover.audit_source(*_tables(spark, source_dir, "customer_snapshot", "customers_cdc"))
+
+
 def customer_seed_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer table's initial load checked against key, length and date limits.
 
@@ -414,17 +426,53 @@ def late_change_corrections(
     Stores the outcomes without the changes committed from ``late_from`` up to
     ``late_until`` (UTC), then the corrected ones, and returns what differs.
     """
-    (cdc,) = _tables(spark, source_dir, "customers_cdc")
-    is_late = (F.col("change_ts") >= utc_instant(late_from)) & (F.col("change_ts") < utc_instant(late_until))
-    on_time = K.build_versions(cdc.filter(~is_late))
-    stored = _stored(spark, C.with_outcomes(_claims(spark, source_dir), on_time), "claim_outcomes")
-    corrected = followup.corrected_outcomes(stored, cdc.filter(is_late), K.build_versions(cdc))
+    stored, late, versions = _stored_before_late(spark, source_dir, late_from, late_until)
+    corrected = followup.corrected_outcomes(stored, late, versions)
     return _stored(spark, corrected, "claim_outcomes").filter("corrected").select(
         "claim_id", "account_id", "submitted_at", "record_ts", "amount_of_loss",
         "old_version_seq", "version_seq", "old_outcome", "outcome",
     )
 
 
+def _stored_before_late(
+    spark: SparkSession, source_dir: str, late_from: dt.datetime, late_until: dt.datetime
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Outcomes stored without the changes of a period, those changes, and the whole version log."""
+    (cdc,) = _tables(spark, source_dir, "customers_cdc")
+    is_late = (F.col("change_ts") >= utc_instant(late_from)) & (F.col("change_ts") < utc_instant(late_until))
+    on_time = K.build_versions(cdc.filter(~is_late))
+    stored = _stored(spark, C.with_outcomes(_claims(spark, source_dir), on_time), "claim_outcomes")
+    return stored, cdc.filter(is_late), K.build_versions(cdc)
+
+
+def window_sum_corrections(
+    spark: SparkSession,
+    source_dir: str,
+    late_from: dt.datetime = dt.datetime(2024, 5, 1),
+    late_until: dt.datetime = dt.datetime(2024, 5, 8),
+) -> DataFrame:
+    """Windows whose stored loss sum changes once late customer changes have arrived.
+
+    The sums are stored as entries that readers add up
+    (:func:`claimflow.plans.followup.window_totals`). The correction appends
+    entries for the changed windows only, in one commit.
+    """
+    stored, late, versions = _stored_before_late(spark, source_dir, late_from, late_until)
+    path = f"{new_run_dir(spark, 'window_sums')}/entries"
+    followup.window_entries(stored).write.parquet(path)
+    first = spark.read.parquet(path)
+    changed = followup.outcomes_again(stored, late, versions).filter("corrected")
+    corrections = _stored(spark, followup.window_corrections(changed), "corrections")
+    result = _stored(spark, followup.changed_windows(first, corrections), "changed_windows")
+    corrections.write.mode("append").parquet(path)
+    return result.select("window_start", "window_end", "old_loss_sums", "loss_sums")
+
+
+def review_limit_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims and loss that would pass without human review at every possible amount limit."""
+    return C.review_limits(_validated(spark, source_dir))
+
+
 def claim_version_staleness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per enriched claim, the age of the customer version it was matched to."""
     return C.version_staleness(_claims(spark, source_dir), _changes(spark, source_dir))
@@ -543,6 +591,20 @@ def claim_avro_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     return avro.round_trip(spark, fnol, new_run_dir(spark, "claims_avro"), writer_fields)
 
 
+def claim_topic_avro(spark: SparkSession, source_dir: str, schema_id: int = 100002) -> DataFrame:
+    """Claims written to a topic as binary Avro messages and read back from their bytes.
+
+    Messages that don't decode go to quarantine, beside the claims in one commit.
+    """
+    (fnol,) = _tables(spark, source_dir, "auto_fnol")
+    schema = avro.claim_avro_schema()
+    messages = _stored(spark, write_messages(fnol, schema, schema_id, "account_id", "record_ts"), "claim_topic")
+    decoded = read_messages(messages, {schema_id: schema}, schema).withColumn("ok", F.col("refused").isNull())
+    path = new_run_dir(spark, "claims_from_topic")
+    decoded.write.partitionBy("ok").parquet(path)
+    return spark.read.schema(decoded.schema).parquet(path).filter("ok").drop("ok", "refused")
+
+
 def claim_keyed_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claim events published as key/value records; the records read back."""
     (fnol,) = _tables(spark, source_dir, "auto_fnol")

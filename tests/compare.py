@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["auto_fnol", "fnol_messages", "customers_cdc", "customer_load", "expiry_updates"]
+TABLES = ["auto_fnol", "fnol_messages", "customers_cdc", "customer_load", "expiry_updates", "customer_topic", "customer_snapshot"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

@@ -11,6 +11,7 @@ import pytest
 
 from claimflow.plans import jobs
 from claimflow.plans.sql import expected_sql_all
+from claimflow.streaming import jobs as stream_jobs
 
 from .compare import assert_same, duck, duck_rows, spark_rows
 
@@ -24,7 +25,7 @@ NAMES = sorted(EXPECTED)
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_job_matches_expected_sql(spark, request, folder, name):
     source = request.getfixturevalue(folder)
-    df = getattr(jobs, name)(spark, source)
+    df = getattr(jobs if hasattr(jobs, name) else stream_jobs, name)(spark, source)
     cols = df.columns
     want = duck_rows(duck(source), EXPECTED[name], cols)
     got = spark_rows(df, cols)
