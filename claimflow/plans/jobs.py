@@ -26,7 +26,7 @@ from claimflow.plans import followup, handover
 from claimflow.plans import messages as M
 from claimflow.plans import profiling as P
 from claimflow.plans.pipeline import publish_tables, read_output, run_batch
-from claimflow.schemas import CLAIM_FIELDS, ENRICHED_COLUMNS, WINDOW_SUMS
+from claimflow.schemas import CLAIM_FIELDS, CLAIMS, ENRICHED_COLUMNS, WINDOW_SUMS
 from claimflow.session import checkpoint_root, new_run_dir, use_utc
 from claimflow.sources import avro, sinks
 from claimflow.sources.avro_messages import read_messages, write_messages
@@ -375,7 +375,7 @@ def claim_outcomes_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     fnol, cdc = _tables(spark, source_dir, "auto_fnol", "customers_cdc")
     out = new_run_dir(spark, "claims_pipeline")
     run_batch(spark, fnol, cdc, out)
-    return spark.read.parquet(f"{out}/claim_outcomes").select(
+    return read_output(spark, out, "claim_outcomes").select(
         "claim_id", "account_id", "submitted_at", "record_ts", "amount_of_loss", "version_seq", "outcome"
     )
 
@@ -460,7 +460,7 @@ def window_sum_corrections(
     stored, late, versions = _stored_before_late(spark, source_dir, late_from, late_until)
     path = f"{new_run_dir(spark, 'window_sums')}/entries"
     followup.window_entries(stored).write.parquet(path)
-    first = spark.read.parquet(path)
+    first = spark.read.schema("window_start timestamp, window_end timestamp, loss long, claims long").parquet(path)
     changed = followup.outcomes_again(stored, late, versions).filter("corrected")
     corrections = _stored(spark, followup.window_corrections(changed), "corrections")
     result = _stored(spark, followup.changed_windows(first, corrections), "changed_windows")
@@ -610,7 +610,7 @@ def claim_keyed_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     (fnol,) = _tables(spark, source_dir, "auto_fnol")
     path = new_run_dir(spark, "claim_records")
     sinks.publish(fnol, path)
-    return spark.read.parquet(path)
+    return spark.read.schema("key string, value string, record_ts timestamp").parquet(path)
 
 
 def claims_bucketed_write(spark: SparkSession, source_dir: str, buckets: int = 1) -> DataFrame:
@@ -619,7 +619,7 @@ def claims_bucketed_write(spark: SparkSession, source_dir: str, buckets: int = 1
     table = "claims_bucketed_" + path.rsplit("-", 1)[-1]
     sinks.write_bucketed(_claims(spark, source_dir), table, path, "claim_id", buckets)
     drop_table(spark, table)  # the catalog entry only; the files stay
-    return spark.read.parquet(path)
+    return spark.read.schema(CLAIMS).parquet(path)
 
 
 def pipeline_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:

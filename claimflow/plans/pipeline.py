@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from claimflow.operators.windows import THIRTY_SECONDS
 from claimflow.plans.claims import (
@@ -27,9 +28,23 @@ from claimflow.plans.claims import (
     with_outcomes,
 )
 from claimflow.plans.customers import build_versions, current_customers
-from claimflow.schemas import ENRICHED_COLUMNS
+from claimflow.schemas import CLAIMS, CUSTOMER_VERSIONS, CUSTOMERS, ENRICHED_COLUMNS, WINDOW_SUMS
 from claimflow.sources.ddl import PIPELINE_TABLES, point_table
 
+_TYPES = {f.name: f for f in [*CUSTOMERS.fields, *CLAIMS.fields]}
+
+# Schemas that stored tables are read back under, so that empty ones read too.
+STORED_SCHEMAS = {
+    "claims": CLAIMS,
+    "customer_versions": CUSTOMER_VERSIONS,
+    "customers": CUSTOMERS,
+    "claim_outcomes": StructType(
+        [_TYPES[c] for c in [*ENRICHED_COLUMNS, "record_ts"]]
+        + [StructField("version_seq", LongType()), StructField("reason", StringType()), StructField("outcome", StringType())]
+    ),
+    "thirty_second_sums": WINDOW_SUMS,
+}
+
 # Named output tables and the outcomes each one holds.
 ROUTED_TABLES = {
     "enriched_claims": [o for o in OUTCOMES if o != "unmatched"],
@@ -55,23 +70,16 @@ def run_batch(
 ) -> dict[str, str]:
     """Run every stage over bounded inputs; returns the folder of each table."""
     out = out_dir.rstrip("/")
-    paths = {
-        "claims": f"{out}/claims",
-        "customer_versions": f"{out}/customer_versions",
-        "customers": f"{out}/customers",
-        "claim_outcomes": f"{out}/claim_outcomes",
-        "thirty_second_sums": f"{out}/thirty_second_sums",
-    }
+    paths = {name: f"{out}/{name}" for name in STORED_SCHEMAS}
     normalize_claims(fnol).write.parquet(paths["claims"])
     build_versions(changes).write.parquet(paths["customer_versions"])
-    claims = spark.read.parquet(paths["claims"])
-    versions = spark.read.parquet(paths["customer_versions"])
+    claims, versions = read_output(spark, out, "claims"), read_output(spark, out, "customer_versions")
     current_customers(versions).write.parquet(paths["customers"])
 
     outcomes = with_outcomes(claims, versions, limit)
     outcomes.write.partitionBy("outcome").parquet(paths["claim_outcomes"])
 
-    stored = spark.read.parquet(paths["claim_outcomes"])
+    stored = read_output(spark, out, "claim_outcomes")
     validated = stored.filter(F.col("outcome").isin(*VALIDATED_OUTCOMES))
     loss_sums(validated, time_col, size).write.parquet(paths["thirty_second_sums"])
     return paths
@@ -81,13 +89,11 @@ def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """A table of a pipeline run; routed tables read only their partitions."""
     out = out_dir.rstrip("/")
     if name in ROUTED_TABLES:
-        rows = spark.read.parquet(f"{out}/claim_outcomes").filter(
-            F.col("outcome").isin(*ROUTED_TABLES[name])
-        )
+        rows = read_output(spark, out, "claim_outcomes").filter(F.col("outcome").isin(*ROUTED_TABLES[name]))
         if name in ("unmatched_claims",):
             return rows.select("claim_id", "account_id", "submitted_at", "amount_of_loss", "reason")
         return rows.select(*ENRICHED_COLUMNS, "record_ts", "version_seq")
-    return spark.read.parquet(f"{out}/{name}")
+    return spark.read.schema(STORED_SCHEMAS[name]).parquet(f"{out}/{name}")
 
 
 def publish_tables(spark: SparkSession, out_dir: str) -> list[str]:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
+from claimflow.plans import claims as C
 from claimflow.plans import customers as K
+from claimflow.plans import followup
 from claimflow.plans import jobs
 from claimflow.plans import messages as M
 from claimflow.schemas import CUSTOMERS_CDC, ENRICHED_COLUMNS, FNOL_MESSAGES
@@ -66,3 +69,29 @@ def test_gate_takes_exactly_one_object(spark):
     gated = M.gate(spark.createDataFrame(rows, FNOL_MESSAGES))
     assert {r["msg_key"] for r in gated.filter("ok").collect()} == {"good", "spaces", "extra_twice"}
     assert {r["account_id"] for r in gated.filter("ok").collect()} == {7}
+
+
+def test_corrected_window_sums_equal_a_full_run(spark, sf0001):
+    """Entries added for the late changes bring the stored sums to those of the whole feed; a second repair finds nothing."""
+    late = "change_ts >= '2024-05-01' AND change_ts < '2024-05-20'"
+    changes = read_table(spark, sf0001, "customers_cdc")
+    claims = C.normalize_claims(read_table(spark, sf0001, "auto_fnol"))
+    versions = K.build_versions(changes)
+    outcomes = C.with_outcomes(claims, K.build_versions(changes.where(f"NOT ({late})")))
+    entries = followup.window_entries(outcomes)
+    changed = followup.outcomes_again(outcomes, changes.where(late), versions).where("corrected")
+    assert changed.count() > 0
+    fixes = followup.window_corrections(changed)
+    both = entries.unionByName(fixes)
+    assert _same(followup.window_totals(both), jobs.thirty_second_sums(spark, sf0001))
+    assert followup.changed_windows(entries, fixes).count() > 0
+    repaired = followup.corrected_outcomes(outcomes, changes.where(late), versions).select(outcomes.columns)
+    assert followup.outcomes_again(repaired, changes.where(late), versions).where("corrected").count() == 0
+    assert jobs.window_sum_corrections(spark, sf0001, dt.datetime(2000, 1, 1), dt.datetime(2000, 1, 2)).count() == 0
+
+
+def test_claims_read_from_the_topic_equal_the_events(spark, odd):
+    got = jobs.claim_topic_avro(spark, odd)
+    events = read_table(spark, odd, "auto_fnol")
+    assert _same(got.select(events.columns), events)
+    assert got.where("key != CAST(account_id AS string)").count() == 0
