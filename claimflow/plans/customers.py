@@ -123,6 +123,22 @@ def compact_versions(versions: DataFrame, instant) -> DataFrame:
     return versions.filter(F.col("updated_at") > utc_instant(instant)).unionByName(in_force)
 
 
+# Columns that tell who a customer is; routing needs none of them.
+PERSONAL_COLUMNS = ["first_name", "last_name", "dob", "email", "drivers_license_num"]
+
+
+def deleted_accounts(versions: DataFrame) -> DataFrame:
+    """Accounts whose latest version is a delete (column ``account_id``)."""
+    return latest_per_key(versions, ["account_id"], _VERSION_ORDER).filter("is_deleted").select("account_id")
+
+
+def erase_personal_data(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """``rows`` with the personal columns of those ``accounts`` set to NULL; nothing else changes."""
+    marked = rows.join(accounts.withColumn("_erased", F.lit(True)), "account_id", "left")
+    cleared = {c: F.when(F.col("_erased").isNull(), F.col(c)) for c in PERSONAL_COLUMNS}
+    return marked.withColumns(cleared).select(rows.columns)
+
+
 def version_history(versions: DataFrame) -> DataFrame:
     """Validity interval ``[valid_from, valid_to)`` of every non-delete version.
 

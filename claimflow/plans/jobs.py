@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimflow.functions import epoch_seconds_to_timestamp, parse_ymd, to_int32, utc_date
 from claimflow.operators.conform import conform
@@ -25,12 +26,12 @@ from claimflow.plans import customers as K
 from claimflow.plans import followup, handover
 from claimflow.plans import messages as M
 from claimflow.plans import profiling as P
-from claimflow.plans.pipeline import publish_tables, read_output, run_batch
-from claimflow.schemas import CLAIM_FIELDS, CLAIMS, ENRICHED_COLUMNS, WINDOW_SUMS
-from claimflow.session import checkpoint_root, new_run_dir, use_utc
+from claimflow.plans.pipeline import STORED_SCHEMAS, publish_tables, read_output, run_batch
+from claimflow.schemas import CLAIM_FIELDS, CLAIMS, CUSTOMER_VERSIONS, ENRICHED_COLUMNS, WINDOW_SUMS
+from claimflow.session import checkpoint_root, new_run_dir, remove_run_dir, use_utc
 from claimflow.sources import avro, sinks
 from claimflow.sources.avro_messages import read_messages, write_messages
-from claimflow.sources.ddl import drop_table
+from claimflow.sources.ddl import drop_table, point_table
 from claimflow.sources.numeric import fit_numerics
 from claimflow.sources.tables import read_table
 from claimflow.streaming import customers as stored_customers
@@ -89,6 +90,14 @@ def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _published(spark: SparkSession, df: DataFrame, name: str, schema: StructType) -> DataFrame:
+    """Write ``df`` and let readers of table ``name`` see it from now on; returns all its columns."""
+    path = f"{new_run_dir(spark, 'tables')}/{name}"
+    df.write.parquet(path)
+    point_table(spark, name, schema, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 # ------------------------------------------------------------------ customers
 
 
@@ -136,8 +145,13 @@ def customer_lookup(spark: SparkSession, source_dir: str, name: str = "Zoë") ->
 def customer_log_compaction(
     spark: SparkSession, source_dir: str, instant: dt.datetime = dt.datetime(2024, 5, 1)
 ) -> DataFrame:
-    """The version log cut to what claims submitted from ``instant`` (UTC) on can need; stored."""
-    return _stored(spark, K.compact_versions(_versions(spark, source_dir), instant), "customer_versions")
+    """The version log cut to what claims submitted from ``instant`` (UTC) on can need.
+
+    The log is stored as table ``customer_versions``, which then shows the kept
+    versions instead.
+    """
+    log = _published(spark, _versions(spark, source_dir), "customer_versions", CUSTOMER_VERSIONS)
+    return _published(spark, K.compact_versions(log, instant), "customer_versions", CUSTOMER_VERSIONS)
 
 
 def cast_account_ids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -398,6 +412,26 @@ def claim_tables_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def customer_erasure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enriched claims once deleted customers' personal data is gone from every stored table.
+
+    Fills the version log, the enriched claims and the tables routed from them,
+    writes each anew without the data, and deletes the files that held it.
+    """
+    versions = _versions(spark, source_dir)
+    root = new_run_dir(spark, "claims_before_erasure")
+    versions.write.parquet(f"{root}/customer_versions")
+    log = spark.read.schema(CUSTOMER_VERSIONS).parquet(f"{root}/customer_versions")
+    outcomes = C.with_outcomes(_claims(spark, source_dir), log).filter("outcome != 'unmatched'")
+    outcomes.write.partitionBy("outcome").parquet(f"{root}/claim_outcomes")
+    erased = K.deleted_accounts(log)
+    out = new_run_dir(spark, "claims_after_erasure")
+    K.erase_personal_data(log, erased).write.parquet(f"{out}/customer_versions")
+    K.erase_personal_data(read_output(spark, root, "claim_outcomes"), erased).write.partitionBy("outcome").parquet(f"{out}/claim_outcomes")
+    remove_run_dir(spark, root)
+    return read_output(spark, out, "enriched_claims").select(*ENRICHED_COLUMNS, "record_ts", "version_seq")
+
+
 def claim_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every claim's latest submission, how many there were, and its outcome."""
     (fnol,) = _tables(spark, source_dir, "auto_fnol")
@@ -423,26 +457,26 @@ def late_change_corrections(
 ) -> DataFrame:
     """Claims whose stored outcome changes once late customer changes have arrived.
 
-    Stores the outcomes without the changes committed from ``late_from`` up to
-    ``late_until`` (UTC), then the corrected ones, and returns what differs.
+    Table ``claim_outcomes`` first holds the outcomes without the changes committed
+    from ``late_from`` up to ``late_until`` (UTC), then the corrected ones. Returns
+    what differs.
     """
-    stored, late, versions = _stored_before_late(spark, source_dir, late_from, late_until)
-    corrected = followup.corrected_outcomes(stored, late, versions)
-    return _stored(spark, corrected, "claim_outcomes").filter("corrected").select(
+    return _corrected_outcomes(spark, source_dir, late_from, late_until)[1].filter("corrected").select(
         "claim_id", "account_id", "submitted_at", "record_ts", "amount_of_loss",
         "old_version_seq", "version_seq", "old_outcome", "outcome",
     )
 
 
-def _stored_before_late(
+def _corrected_outcomes(
     spark: SparkSession, source_dir: str, late_from: dt.datetime, late_until: dt.datetime
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Outcomes stored without the changes of a period, those changes, and the whole version log."""
+) -> tuple[DataFrame, DataFrame]:
+    """Outcomes stored without the changes of a period, and those that replace them once the changes are in."""
     (cdc,) = _tables(spark, source_dir, "customers_cdc")
     is_late = (F.col("change_ts") >= utc_instant(late_from)) & (F.col("change_ts") < utc_instant(late_until))
-    on_time = K.build_versions(cdc.filter(~is_late))
-    stored = _stored(spark, C.with_outcomes(_claims(spark, source_dir), on_time), "claim_outcomes")
-    return stored, cdc.filter(is_late), K.build_versions(cdc)
+    outcomes = C.with_outcomes(_claims(spark, source_dir), K.build_versions(cdc.filter(~is_late)))
+    stored = _published(spark, outcomes, "claim_outcomes", STORED_SCHEMAS["claim_outcomes"])
+    corrected = followup.corrected_outcomes(stored, cdc.filter(is_late), K.build_versions(cdc))
+    return stored, _published(spark, corrected, "claim_outcomes", STORED_SCHEMAS["claim_outcomes"])
 
 
 def window_sum_corrections(
@@ -457,12 +491,11 @@ def window_sum_corrections(
     (:func:`claimflow.plans.followup.window_totals`). The correction appends
     entries for the changed windows only, in one commit.
     """
-    stored, late, versions = _stored_before_late(spark, source_dir, late_from, late_until)
+    stored, corrected = _corrected_outcomes(spark, source_dir, late_from, late_until)
     path = f"{new_run_dir(spark, 'window_sums')}/entries"
     followup.window_entries(stored).write.parquet(path)
     first = spark.read.schema("window_start timestamp, window_end timestamp, loss long, claims long").parquet(path)
-    changed = followup.outcomes_again(stored, late, versions).filter("corrected")
-    corrections = _stored(spark, followup.window_corrections(changed), "corrections")
+    corrections = _stored(spark, followup.window_corrections(corrected.filter("corrected")), "corrections")
     result = _stored(spark, followup.changed_windows(first, corrections), "changed_windows")
     corrections.write.mode("append").parquet(path)
     return result.select("window_start", "window_end", "old_loss_sums", "loss_sums")

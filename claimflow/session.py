@@ -30,7 +30,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_made: set[str] = set()
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _made.add(path)
+    return path
+
+
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`new_run_dir` gave in this process; any other is refused."""
+    if path not in _made:
+        raise ValueError(f"{path} was not made by this run")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    _made.discard(path)
 

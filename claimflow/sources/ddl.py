@@ -48,8 +48,13 @@ def create_table(
 def point_table(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
     """Let table ``name`` show the files at ``location``; it is declared if absent.
 
-    Readers see the earlier files until the switch, and those are kept.
+    Readers see the earlier files until the switch, and those are kept. A table of
+    that name with other columns is someone else's and is left alone (ValueError).
     """
+    if spark.catalog.tableExists(name):
+        columns = [(f.name, f.dataType) for f in spark.table(name).schema]
+        if columns != [(f.name, f.dataType) for f in schema]:
+            raise ValueError(f"table {name} exists with other columns")
     create_table(spark, name, schema, location)
     spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{location}'")
     spark.catalog.refreshTable(name)

@@ -5,13 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+
 from claimflow.plans import claims as C
 from claimflow.plans import customers as K
 from claimflow.plans import followup
 from claimflow.plans import jobs
 from claimflow.plans import messages as M
 from claimflow.schemas import CUSTOMERS_CDC, ENRICHED_COLUMNS, FNOL_MESSAGES
-from claimflow.session import new_run_dir
+from claimflow.session import checkpoint_root, new_run_dir, remove_run_dir
+from claimflow.sources.ddl import drop_table, point_table
 from claimflow.sources.tables import read_table
 from claimflow.streaming import customers as stored
 
@@ -95,3 +98,50 @@ def test_claims_read_from_the_topic_equal_the_events(spark, odd):
     events = read_table(spark, odd, "auto_fnol")
     assert _same(got.select(events.columns), events)
     assert got.where("key != CAST(account_id AS string)").count() == 0
+
+
+def test_repairs_show_in_the_named_tables(spark, sf0001):
+    """Readers of the stored tables see the repaired outcomes and the shortened log."""
+    changed = jobs.late_change_corrections(spark, sf0001).count()
+    outcomes = spark.table("claim_outcomes")
+    columns = ["claim_id", "account_id", "submitted_at", "record_ts", "amount_of_loss", "version_seq", "outcome"]
+    assert changed > 0
+    assert _same(outcomes.select(columns), jobs.claim_outcomes_batch(spark, sf0001))
+    kept = jobs.customer_log_compaction(spark, sf0001)
+    assert _same(spark.table("customer_versions"), kept)
+    again = K.compact_versions(spark.table("customer_versions"), dt.datetime(2024, 5, 1))
+    assert _same(again, kept)
+
+
+def test_a_table_of_other_columns_is_left_alone(spark):
+    path = new_run_dir(spark, "foreign")
+    spark.range(3).write.option("path", path).saveAsTable("someone_elses")
+    with pytest.raises(ValueError, match="someone_elses"):
+        point_table(spark, "someone_elses", CUSTOMERS_CDC, path)
+    assert spark.table("someone_elses").count() == 3
+    drop_table(spark, "someone_elses")
+
+
+def test_erasure_leaves_no_file_with_the_data(spark, sf0001):
+    """The folder that held the data is gone, and only folders of this run can be removed."""
+    root = checkpoint_root(spark)
+    folders = lambda: {p.getPath().getName() for p in _list(spark, root)}
+    before = folders()
+    rows = jobs.customer_erasure(spark, sf0001)
+    new = folders() - before
+    assert len(new) == 1
+    kept = f"{root}/{new.pop()}"
+    log = spark.read.parquet(f"{kept}/customer_versions")
+    gone = K.deleted_accounts(log)
+    assert gone.count() > 0
+    for table in (log, rows):
+        erased = table.join(gone, "account_id", "left_semi")
+        assert erased.where("coalesce(first_name, last_name, dob, email, drivers_license_num) IS NOT NULL").count() == 0
+    assert _same(K.erase_personal_data(rows, gone), rows)
+    with pytest.raises(ValueError, match="not made"):
+        remove_run_dir(spark, f"{root}/other")
+
+
+def _list(spark, path):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
