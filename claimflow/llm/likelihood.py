@@ -232,9 +232,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(length, pa.int64()), pa.array(count, pa.int64())], ["word", "length", "n"])
 
 
-def fit(texts: DataFrame, least_count: int = 5, width: int = 16, side: int = 2, rounds: int = 2, every: int = 8, rate: float = 0.1) -> WindowNet:
+def fit(texts: DataFrame, least_count: int = 5, width: int = 16, side: int = 2, rounds: int = 2, every: int = 2, rate: float = 0.1) -> WindowNet:
     """Train on one-column ``texts``: in each round, on every ``every``-th word of all of them.
 
+    The rounds start at different words; two rounds over every second word, the
+    default, predict each word of the corpus once.
+
     Words are counted over the whole corpus. Those found ``least_count`` times
     or more get ids of their own; rarer ones are predicted by their length, and
     all rare words of a length are equally likely. After a round, Spark averages
