@@ -9,6 +9,7 @@ and retries. Rows built here are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -85,6 +86,42 @@ def test_upsert_version_log_counts_retried_batches_once(spark):
     assert sorted(r["seq"] for r in sink.version_log(spark).collect()) == [1, 3, 4]
 
 
+def _part_folders(sink):
+    return {str(p) for p in Path(sink.root.removeprefix("file:")).glob("parts/*/*/_part=*")}
+
+
+def test_upsert_rewrites_only_the_parts_of_arriving_keys(spark):
+    sink = UpsertSink(new_run_dir(spark, "upsert-parts-test"), ["account_id"], ["updated_at", "seq"], parts=16, keep=2)
+    names = {i: f"n{i}" for i in range(300)}
+    sink(_versions(spark, [(i, 1, i, name, False) for i, name in names.items()]), 0)
+    first = _part_folders(sink)
+    assert len(first) == 16
+    for batch_id in (1, 1, 2, 3):  # batch 1 is retried
+        names[7] = f"changed {batch_id}"
+        sink(_versions(spark, [(7, 1 + batch_id, 1000 + batch_id, names[7], False)]), batch_id)
+        assert {r.account_id: r.first_name for r in sink.current(spark).collect()} == names
+    # Fifteen parts lie where the first batch put them; of the changed one, two snapshots' stay.
+    left = _part_folders(sink)
+    assert len(left & first) == 15 and len(left - first) == 2
+
+    # A later process with more parts moves every row once and deletes nothing that it did not write.
+    wider = UpsertSink(sink.root, ["account_id"], ["updated_at", "seq"], parts=40)
+    wider(_versions(spark, [(8, 9, 2000, "gone", True)]), 4)
+    wider(_versions(spark, []), 5)
+    del names[8]
+    assert {r.account_id: r.first_name for r in wider.current(spark).collect()} == names
+    assert left < _part_folders(wider)
+
+
+def test_upsert_sink_without_rows(spark):
+    sink = UpsertSink(new_run_dir(spark, "upsert-empty-test"), ["account_id"], ["updated_at", "seq"])
+    assert sink.current(spark) is None
+    sink(_versions(spark, []), 0)
+    assert sink.current(spark).count() == 0
+    sink(_versions(spark, [(None, 1, 1, "no key", False), (1, 1, 2, "a", False)]), 1)
+    assert {r.first_name for r in sink.current(spark).collect()} == {"no key", "a"}
+
+
 def test_gate_and_load_outputs_partition_their_input(spark, sf001):
     from claimflow.plans import customers as K
     from claimflow.plans import messages as M
