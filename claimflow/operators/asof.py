@@ -92,6 +92,8 @@ def asof_lookup(
     rows = v.unionByName(f, allowMissingColumns=True)
     if busy:
         rows = rows.unionByName(_carried(rows.filter(F.col("_busy") & F.col("_k").isNotNull())), allowMissingColumns=True)
+        # Tables stored by key would otherwise leave a busy key's buckets in one task.
+        rows = rows.repartition("_k", "_b")
 
     in_bucket = Window.partitionBy("_k", "_b").orderBy(F.col("_t").asc_nulls_first(), "_side", "_tb")
     so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -105,6 +107,23 @@ def asof_lookup(
     )
 
 
+def asof_lookup_stored(facts: DataFrame, versions: DataFrame, key: str, fact_time: str, version_time: str, busy: Collection | None = None, **kw) -> DataFrame:
+    """:func:`asof_lookup` over tables stored in equally many buckets by ``key``.
+
+    Both tables are joined as they lie: only the rows of busy keys, and facts
+    without a key, are shuffled, since one bucket of theirs could be too much for
+    one task. Takes the same arguments and returns the same rows. Tables that are
+    not stored that way also work, and are shuffled.
+    """
+    busy = busy_keys(facts, key) if busy is None else list(busy)
+    if not busy:
+        return asof_lookup(facts, versions, key, fact_time, version_time, busy=[], **kw)
+    is_busy = F.col(key).isin(busy)
+    quiet = asof_lookup(facts.filter(~is_busy), versions.filter(~is_busy), key, fact_time, version_time, busy=[], **kw)
+    spread = asof_lookup(facts.filter(is_busy | F.col(key).isNull()), versions.filter(is_busy), key, fact_time, version_time, busy=busy, **kw)
+    return quiet.unionByName(spread)
+
+
 def _carried(rows: DataFrame) -> DataFrame:
     """For each (key, bucket) with facts, the last version of the buckets before it."""
     per_bucket = rows.groupBy("_k", "_b").agg(

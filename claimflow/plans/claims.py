@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions import epoch_seconds_to_timestamp, is_false, is_true, parse_ymd
-from claimflow.operators.asof import DEFAULT_BUCKET_SECONDS, asof_lookup
+from claimflow.operators.asof import DEFAULT_BUCKET_SECONDS, asof_lookup, asof_lookup_stored
 from claimflow.operators.routing import first_route, route_labels
 from claimflow.operators.sequence import running_totals
 from claimflow.operators.windows import THIRTY_SECONDS, tumble, window_sum
@@ -65,17 +65,19 @@ def normalize_claims(fnol: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def lookup_versions(
-    claims: DataFrame, versions: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+    claims: DataFrame, versions: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, stored: bool = False
 ) -> DataFrame:
     """Every claim with the customer version in force when it was submitted.
 
     Adds ``version`` (struct, NULL when none) and ``key_known``. Only the
     columns the enrichment needs are packed, so the join shuffles nothing else.
+    With ``stored``, both are tables in buckets by account, joined as they lie.
     """
     needed = versions.select(
         "account_id", "updated_at", "seq", "is_deleted", *CUSTOMER_ATTRIBUTES
     )
-    return asof_lookup(
+    lookup = asof_lookup_stored if stored else asof_lookup
+    return lookup(
         claims, needed, "account_id", "submitted_at", "updated_at", tiebreak="seq",
         bucket_seconds=bucket_seconds,
     )

@@ -286,6 +286,21 @@ def claims_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stored(spark, _enriched(spark, source_dir), "enriched_claims")
 
 
+def bucketed_enrichment(spark: SparkSession, source_dir: str, buckets: int = 16) -> DataFrame:
+    """Enriched claims from tables kept in buckets by account, joined without a shuffle of claims.
+
+    Storing pays when the same claims are joined again and again; each later join
+    then shuffles only the busiest accounts.
+    """
+    root = new_run_dir(spark, "by_account")
+    stored = []
+    for name, rows in (("claims", _claims(spark, source_dir)), ("versions", _versions(spark, source_dir))):
+        table = f"{name}_by_account_{root.rsplit('-', 1)[-1]}"
+        sinks.write_bucketed(rows.repartition(buckets, "account_id"), table, f"{root}/{name}", "account_id", buckets)
+        stored.append(spark.table(table))
+    return C.enrich(*stored, stored=True)
+
+
 def unmatched_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claims the as-of join drops, with the reason."""
     return C.unmatched(_claims(spark, source_dir), _changes(spark, source_dir))
