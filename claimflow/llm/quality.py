@@ -13,20 +13,17 @@ from pyspark.sql import functions as F
 from claimflow.llm.labelled import fit_logistic, in_fold, labelled_texts
 
 DICTIONARY_BYTES = 110 * 1024
-SAMPLE_BYTES = 1000
+PIECE_BYTES = 1000
 
 
 def build_dictionary(texts: list[str], size: int = DICTIONARY_BYTES) -> bytes:
-    """A zstandard dictionary from up to four spread samples of each text."""
-    samples = []
-    for text in texts:
-        data = text.encode()
-        for start in np.unique(np.linspace(0, max(0, len(data) - SAMPLE_BYTES), 4).astype(int)).tolist():
-            samples.append(data[start : start + SAMPLE_BYTES])
+    """A zstandard dictionary from every piece of every text."""
+    encoded = [text.encode() for text in texts]
+    pieces = [data[i : i + PIECE_BYTES] for data in encoded for i in range(0, len(data), PIECE_BYTES)]
     try:
-        return zstandard.train_dictionary(size, samples).as_bytes()
+        return zstandard.train_dictionary(size, pieces).as_bytes()
     except zstandard.ZstdError:  # too little text to train on: use the text itself
-        return b"".join(samples)[-size:]
+        return b"".join(pieces)[-size:]
 
 
 class CompressionModel:
@@ -51,15 +48,14 @@ class CompressionModel:
                 total[i] += len(c.compress(part))
         return total[0], total[1]
 
-    def features(self, text: str) -> tuple[float, float, float]:
-        """The size difference as a share of the larger size, and how far the text shrinks at all."""
+    def difference(self, text: str) -> float:
+        """Bytes that the good dictionary saves over the bad one, per 100 bytes of text."""
         data = text.encode()
         good, bad = self.sizes(data)
-        shrunk = np.log(max(min(good, bad), 1) / max(len(data), 1)) if data else 0.0
-        return (bad - good) / max(good, bad, 1), shrunk, shrunk**2
+        return 100 * (bad - good) / max(len(data), 1)
 
     def score(self, text: str) -> float:
-        value = float(np.dot(self.weights[:-1], self.features(text)) + self.weights[-1])
+        value = float(self.weights[0] * self.difference(text) + self.weights[1])
         return float(1 / (1 + np.exp(-np.clip(value, -30, 30))))
 
 
@@ -71,9 +67,9 @@ def fit(texts: list[str], y: np.ndarray) -> CompressionModel:
     rest = ~half
     if len(np.unique(y[rest])) < 2:
         share = (y.sum() + 0.01) / (len(y) + 0.02)
-        model.weights = np.array([0, 0, 0, np.log(share / (1 - share))])
+        model.weights = np.array([0, np.log(share / (1 - share))])
     else:
-        model.weights = fit_logistic(np.array([model.features(t) for t, use in zip(texts, rest, strict=True) if use]), y[rest])
+        model.weights = fit_logistic(np.array([model.difference(t) for t, use in zip(texts, rest, strict=True) if use]), y[rest])
     return model
 
 
@@ -90,11 +86,12 @@ def score_quality(
 ) -> DataFrame:
     """Probability that each text is good, as ``labels`` marks good texts.
 
-    The dictionaries and the calibration come from at most ``sample_rows``
-    labelled rows outside the held-out fold and are broadcast (220 kB at every
-    input size); one scan compresses every whole text. Only the text enters a
-    score. Returns one row per input row: the id, ``held_out``, ``score`` and
-    ``predicted``.
+    A score depends only on how much smaller the text gets with the dictionary of
+    good text than with that of bad text, as a share of its length. Dictionaries
+    and calibration come from the whole texts of at most ``sample_rows`` labelled
+    rows outside the held-out fold and are broadcast (220 kB at every input size);
+    one scan compresses every whole text. Only the text enters a score. Returns one
+    row per input row: the id, ``held_out``, ``score`` and ``predicted``.
 
     Null and empty texts have no size difference and get the score of that.
     Equal texts get equal scores. Rows without an id are scored and not held

@@ -118,3 +118,27 @@ def test_fingerprints_follow_likeness(spark):
         assert r.f == r.g and r.equal == 1.0
         assert r.apart < 0.5 or len(texts[r.doc_id] or "") < 10
     assert likeness(b"", b"\1\0\0\0", 8) == 0.0
+
+
+def test_quality_is_the_calibrated_size_difference():
+    """Scores follow from compressing each piece with either dictionary, computed here anew."""
+    import zstandard
+
+    from claimflow.llm.quality import fit as fit_quality
+
+    rng = random.Random(8)
+    texts = [sentence(rng, 300) if i % 3 else " ".join(f"{w}###" for w in sentence(rng, 300).split()) for i in range(120)]
+    model = fit_quality(texts, np.array([int(i % 3 > 0) for i in range(120)]))
+    late = "x" * 3000 + texts[0]  # what marks a text may stand far behind its start
+    assert model.score(late) < model.score("x" * 3000 + texts[1])
+    differences = []
+    for text in [*texts, late, "", "é"]:
+        data, saved = text.encode(), 0
+        for i in range(0, len(data), 500):
+            for sign, words in ((-1, model.good), (1, model.bad)):
+                packer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(words), write_content_size=False)
+                saved += sign * len(packer.compress(data[i : i + 500]))
+        differences.append((saved / max(len(data), 1), model.score(text)))
+    differences.sort()
+    assert all(a[1] <= b[1] for a, b in zip(differences, differences[1:]))
+    assert differences[0][1] < 0.1 and differences[-1][1] > 0.9
