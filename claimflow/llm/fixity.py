@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.llm.storage import Stage
@@ -44,6 +44,7 @@ class HashTree:
             F.col("file").cast("string").alias("file"),
             F.col("offset").cast("long").alias("offset"),
             F.sha2(F.coalesce(F.col("record"), F.lit("").cast("binary")), 256).alias("hash"),
+            F.regexp_extract(F.substring("record", 1, 1000).cast("string"), "WARC-Record-ID: *<([^>]*)>", 1).alias("id"),
         )
         self.records = stage.keep(hashed.withColumn("node", F.floor(F.col("offset") / range_bytes)))
         levels = [stage.keep(_combine(self.records, ["file", "node"], ["offset"]))]
@@ -58,18 +59,47 @@ def _mismatches(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
     return left.join(right, keys, "full_outer").where(~F.col("a").eqNullSafe(F.col("b")))
 
 
+def _paired(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
+    """Records of two copies side by side; those that agree on ``keys`` pair up in order of offset."""
+    nth = F.row_number().over(Window.partitionBy(*keys).orderBy("offset", "hash"))
+    sides = [r.select(*keys, nth.alias("nth"), F.struct("file", "offset", "hash", "id").alias(name)) for r, name in ((a, "a"), (b, "b"))]
+    return sides[0].join(sides[1], [*keys, "nth"], "full_outer").select("a", "b")
+
+
+def _alone(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records of either copy that found no partner."""
+    return pairs.where("b is null").select("a.*"), pairs.where("a is null").select("b.*")
+
+
+def _damage(a: DataFrame, b: DataFrame, stage: Stage) -> DataFrame:
+    """Pairs of differing records, and records that one copy lacks.
+
+    Records found unchanged in the same file have only moved. The others pair up
+    by their record id, then by their offset.
+    """
+    counts = a.select("file", "hash", F.lit(1).alias("n")).union(b.select("file", "hash", F.lit(-1).alias("n")))
+    uneven = counts.groupBy("file", "hash").agg(F.sum("n").alias("n")).where("n != 0").drop("n")
+    a, b = (r.join(uneven, ["file", "hash"], "left_semi") for r in (a, b))
+    a, b = _alone(stage.keep(_paired(a, b, ["file", "hash"]).where("a is null or b is null")))
+    same_id = stage.keep(_paired(a.where("id != ''"), b.where("id != ''"), ["file", "id"]))
+    a, b = (rest.union(r.where("id = ''").select(rest.columns)) for rest, r in zip(_alone(same_id), (a, b), strict=True))
+    return same_id.where("a is not null and b is not null").union(_paired(a, b, ["file", "offset"]))
+
+
 def audit_copies(first: DataFrame, second: DataFrame, range_bytes: int = 1 << 20, fanout: int = 16) -> DataFrame:
     """Records in which two copies of an archive differ.
 
     Both copies have ``file``, ``offset`` and ``record`` (bytes). Each file's
     roots are compared first; only branches whose hashes differ are followed
-    down to offset ranges and then to records. Returns ``file``, ``offset``,
-    ``first_sha256``, ``second_sha256`` and ``status``: ``changed``,
-    ``missing_in_first`` or ``missing_in_second``.
-
-    A null record counts as empty. Records without a file or an offset belong
-    to no place and are left out. Records that repeat a place are compared as
-    one ordered list of hashes. Other columns are ignored.
+    down to offset ranges and then to records. Returns ``file``, ``offset`` (in
+    the first copy if it has the record), ``first_sha256``, ``second_sha256``,
+    ``status`` (``changed``, ``missing_in_first`` or ``missing_in_second``) and
+    ``second_offset``.
+
+    A lost or longer record moves all that follow it in its file; those are not
+    reported. A null record counts as empty. Records without a file or an offset
+    belong to no place and are left out. Of equal records in one file, the last
+    ones count as missing. Other columns are ignored.
     """
     stage = Stage(first, "fixity")
     last = first.select("offset").union(second.select("offset")).agg(F.max("offset")).first()[0] or 0
@@ -83,8 +113,13 @@ def audit_copies(first: DataFrame, second: DataFrame, range_bytes: int = 1 << 20
         below = [n.withColumn("parent", F.floor(F.col("node") / fanout)).join(parent, ["file", "parent"], "left_semi").drop("parent") for n in (x, y)]
         wrong = stage.keep(_mismatches(*below, ["file", "node"]).select("file", "node"))
     inside = [t.records.join(wrong, ["file", "node"], "left_semi") for t in (a, b)]
-    at_place = [r.groupBy("file", "offset").agg(F.array_join(F.array_sort(F.collect_list("hash")), " ").alias("hash")) for r in inside]
+    found = _damage(*inside, stage)
     status = F.when(F.col("a").isNull(), "missing_in_first").when(F.col("b").isNull(), "missing_in_second").otherwise("changed")
-    return _mismatches(*at_place, ["file", "offset"]).select(
-        "file", "offset", F.col("a").alias("first_sha256"), F.col("b").alias("second_sha256"), status.alias("status")
+    return found.select(
+        F.coalesce("a.file", "b.file").alias("file"),
+        F.coalesce("a.offset", "b.offset").alias("offset"),
+        F.col("a.hash").alias("first_sha256"),
+        F.col("b.hash").alias("second_sha256"),
+        status.alias("status"),
+        F.col("b.offset").alias("second_offset"),
     )

@@ -80,3 +80,28 @@ def test_audit_finds_exactly_the_damaged_records(spark):
     assert audit_copies(first, first).count() == 0
     assert audit_copies(first.where("false"), first.where("false")).count() == 0
     assert first.where("id = 0").first().record.endswith(b"Content-Length: 6\r\n\r\npage 0\r\n\r\n")
+
+
+def test_records_that_only_moved_are_not_damage(spark):
+    """Copies written end to end; the second is deliberately damaged for the test."""
+    def copy(bodies):
+        rows, at = [], defaultdict(int)
+        for i, body in bodies:
+            record = f"WARC/1.0\r\nWARC-Record-ID: <urn:record:{i}>\r\n\r\n{body}".encode() if i >= 0 else body.encode()
+            rows.append((i % 2, at[i % 2], record))
+            at[i % 2] += len(record)
+        return rows, spark.createDataFrame(rows, "file int, offset long, record binary")
+
+    bodies = [(i, f"page {i} " * (i % 7)) for i in range(200)] + [(-2, "same"), (-2, "same"), (-2, "same")]
+    damaged = [(i, body + "!" * (i == 20)) for i, body in bodies if i not in (4, 101)][:-1] + [(-1, "new")]
+    (one, first), (two, second) = copy(bodies), copy(damaged)
+    found = {(r.file, r.offset, r.second_offset, r.status) for r in audit_copies(first, second, range_bytes=500, fanout=3).collect()}
+    at = {r[2]: r[1] for r in one}
+    place = lambda rows, text: next(r[1] for r in rows if text in r[2])
+    assert found == {
+        ("0", place(one, b":4>"), None, "missing_in_second"),
+        ("1", place(one, b":101>"), None, "missing_in_second"),
+        ("0", place(one, b":20>"), place(two, b":20>"), "changed"),
+        ("0", at[b"same"], None, "missing_in_second"),
+        ("1", place(two, b"new"), place(two, b"new"), "missing_in_first"),
+    }
