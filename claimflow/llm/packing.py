@@ -88,41 +88,50 @@ def empty_bins(sizes: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray
 
     From the emptiest bin up, one or two items move to another bin, alone or
     against one smaller item. Each exchange raises the sum of squared fills,
-    so the search ends. It also ends at the least possible number of bins.
+    so the search ends: when no exchange is left, or at the least possible number
+    of bins.
     """
     bins = bins.copy()
     fill = np.bincount(bins, sizes).astype(np.int64)
     least = math.ceil(sizes.sum() / capacity)
     loose = np.flatnonzero(fill[bins] < capacity)
     sizes_l, bins_l = sizes[loose], bins[loose]
-    tried = fill == capacity
     count = int((fill > 0).sum())
-    while count > least and not tried.all():
-        source = int(np.argmin(np.where(tried | (fill == 0), capacity + 1, fill)))
-        if tried[source] or fill[source] == 0:
-            break
-        tried[source] = True
-        while fill[source]:
-            own = np.flatnonzero(bins_l == source).tolist()
-            own = sorted(own, key=lambda i: -sizes_l[i])[:8]
-            for group in itertools.chain(((i,) for i in own), itertools.combinations(own, 2)):
-                give = int(sizes_l[list(group)].sum())
-                if found := _best_exchange(give, fill, bins_l, sizes_l, capacity, source):
-                    target, back = found
-                    bins_l[list(group)] = target
-                    if back >= 0:
-                        bins_l[back] = source
-                        give -= int(sizes_l[back])
-                    fill[target] += give
-                    fill[source] -= give
-                    break
-            else:
-                break
-        count -= fill[source] == 0
+    improved = True
+    while improved and count > least:
+        improved = False
+        for source in np.argsort(fill, kind="stable").tolist():
+            while 0 < fill[source] < capacity and count > least and _exchange(source, fill, bins_l, sizes_l, capacity):
+                improved = True
+                count -= fill[source] == 0
     bins[loose] = bins_l
     return bins
 
 
+def _exchange(source: int, fill: np.ndarray, bins: np.ndarray, sizes: np.ndarray, capacity: int) -> bool:
+    """Make one exchange that takes items out of ``source``; false if there is none."""
+    own = {}  # items of equal size are alike, so two of each size are enough
+    for i in np.flatnonzero(bins == source).tolist():
+        own.setdefault(int(sizes[i]), []).append(i)
+    own = [i for size in sorted(own, reverse=True) for i in own[size][:2]]
+    tried = set()
+    for group in itertools.chain(((i,) for i in own), itertools.combinations(own, 2)):
+        give = int(sizes[list(group)].sum())
+        if give in tried:
+            continue
+        tried.add(give)
+        if found := _best_exchange(give, fill, bins, sizes, capacity, source):
+            target, back = found
+            bins[list(group)] = target
+            if back >= 0:
+                bins[back] = source
+                give -= int(sizes[back])
+            fill[target] += give
+            fill[source] -= give
+            return True
+    return False
+
+
 def _pack(capacity: int):
     def pack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("piece", "ascending")])

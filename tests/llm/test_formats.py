@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import zlib
 from collections import defaultdict
@@ -52,6 +53,30 @@ def test_local_search_empties_bins():
     assert len(set(after.tolist())) <= first.max() + 1
 
 
+def test_local_search_leaves_no_exchange():
+    """Brute force over every move, one-for-one and two-for-one exchange between all bins."""
+    rng = np.random.default_rng(3)
+    stuck = 0
+    for _ in range(150):
+        sizes = rng.integers(1, 40, 18)
+        after = empty_bins(sizes, rng.permutation(18) // 2 if sizes.max() < 20 else np.arange(18), 40)
+        fill = np.bincount(after, sizes, 18)
+        assert fill.max() <= 40 and fill.sum() == sizes.sum()
+        if (fill > 0).sum() == -(-sizes.sum() // 40):
+            continue
+        stuck += 1
+        for give in [*itertools.combinations(range(18), 1), *itertools.combinations(range(18), 2)]:
+            source = after[give[0]]
+            if any(after[i] != source for i in give):
+                continue
+            for target in set(after.tolist()) - {source}:
+                for back in [None, *np.flatnonzero(after == target)]:
+                    gain = sizes[list(give)].sum() - (0 if back is None else sizes[back])
+                    a, b = fill[source] - gain, fill[target] + gain
+                    assert max(a, b) > 40 or a**2 + b**2 <= fill[source] ** 2 + fill[target] ** 2
+    assert stuck
+
+
 def test_preference_pairs_share_the_longest_prefix(spark):
     """The chat turns are made up for the test."""
     schema = "conv_id long, turn long, role string, text string, score int"
