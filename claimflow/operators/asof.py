@@ -31,6 +31,9 @@ DEFAULT_BUCKET_SECONDS = 3600
 # A key with this share of all facts is busy: there are at most 1,000 of them.
 BUSY_SHARE = 0.001
 
+# Given as ``busy``, cuts every key into time buckets without counting any.
+ALL_KEYS = "all keys"
+
 _FACT, _VERSION, _CARRY = 2, 1, 0
 
 
@@ -58,7 +61,7 @@ def asof_lookup(
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     version_col: str = "version",
     known_col: str = "key_known",
-    busy: Collection | None = None,
+    busy: Collection | str | None = None,
 ) -> DataFrame:
     """Attach to every fact the version in force at its time.
 
@@ -67,11 +70,15 @@ def asof_lookup(
     (NULL when no version precedes the fact), and ``known_col``, true when the
     key has a version at any time. Facts or versions with a NULL key or time
     never match. ``busy`` names the keys to cut into time buckets; by default
-    they are looked up with :func:`busy_keys`.
+    they are looked up with :func:`busy_keys`. :data:`ALL_KEYS` suits a key of few
+    values, and facts that are costly to compute twice.
     """
-    busy = busy_keys(facts, key) if busy is None else list(busy)
-    # Facts without a key find no version, wherever they are; they are spread too.
-    is_busy = F.col(key).isNull() | (F.col(key).isin(busy) if busy else F.lit(False))
+    if busy == ALL_KEYS:
+        is_busy = F.lit(True)
+    else:
+        busy = busy_keys(facts, key) if busy is None else list(busy)
+        # Facts without a key find no version, wherever they are; they are spread too.
+        is_busy = F.col(key).isNull() | (F.col(key).isin(busy) if busy else F.lit(False))
 
     def placed(time_col: str) -> list[Column]:
         return [

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions import truncate_to_millis
-from claimflow.operators.asof import asof_lookup
+from claimflow.operators.asof import ALL_KEYS, asof_lookup
 from claimflow.operators.windows import THIRTY_SECONDS, tumble
 from claimflow.plans import claims as C
 from claimflow.plans import customers as K
@@ -62,37 +62,39 @@ def outcomes_after_updates(claims: DataFrame, versions: DataFrame, requests: Dat
     """Every claim's outcome without and with the policy-expiry updates.
 
     An update becomes one more version of each customer it matches, ahead of a
-    source version of the same millisecond. It changes nothing but the expiry
-    date and keeps the one it replaced, so a single as-of join gives both
-    outcomes.
+    source version of the same millisecond. These versions are not written out,
+    since one request matches every customer of its first name: a claim takes its
+    source version first, and then the latest update for that version's first
+    name, if it came no earlier than the version.
     """
     source = versions.select(
-        "account_id",
-        "updated_at",
-        F.lit(None).cast("long").alias("update_id"),
-        "is_deleted",
-        "state_of_residence",
-        "policy_expiration_date",
-        F.col("policy_expiration_date").alias("expiry_before"),
+        "account_id", "updated_at", "first_name", "is_deleted", "state_of_residence", "policy_expiration_date"
     )
-    updates = K.matched_expiry_updates(requests, versions).select(
-        "account_id",
-        truncate_to_millis("requested_at").alias("updated_at"),
-        "update_id",
-        "is_deleted",
-        "state_of_residence",
-        F.col("new_expiration_date").alias("policy_expiration_date"),
-        F.col("policy_expiration_date").alias("expiry_before"),
-    )
-    timeline = source.unionByName(updates).withColumn(
-        "precedence", F.struct(F.col("update_id").isNotNull().alias("is_update"), "update_id")
-    )
-    found = asof_lookup(claims, timeline, "account_id", "submitted_at", "updated_at", tiebreak="precedence")
+    found = asof_lookup(claims, source, "account_id", "submitted_at", "updated_at")
     v = F.col("version")
     matched = v.isNotNull() & ~v["is_deleted"]
-    rows = found.withColumns({"state_of_residence": v["state_of_residence"], "update_id": F.when(matched, v["update_id"])})
-    for name, expiry in (("outcome_before", "expiry_before"), ("outcome", "policy_expiration_date")):
-        rows = rows.withColumn("policy_expiration_date", v[expiry]).withColumn(name, C.outcome(matched))
+    plain = found.select(
+        *claims.columns,
+        matched.alias("matched"),
+        F.when(matched, v["first_name"]).alias("first_name"),
+        v["updated_at"].alias("version_at"),
+        v["state_of_residence"].alias("state_of_residence"),
+        v["policy_expiration_date"].alias("expiry_before"),
+    )
+    updates = K.valid_expiry_requests(requests).withColumn("updated_at", truncate_to_millis("requested_at"))
+    rows = asof_lookup(
+        plain, updates, "first_name", "submitted_at", "updated_at", tiebreak="update_id", version_col="update", busy=ALL_KEYS
+    )
+    u = F.col("update")
+    applies = u["updated_at"] >= F.col("version_at")
+    rows = rows.withColumns(
+        {
+            "update_id": F.when(applies, u["update_id"]),
+            "expiry_after": F.when(applies, u["new_expiration_date"]).otherwise(F.col("expiry_before")),
+        }
+    )
+    for name, expiry in (("outcome_before", "expiry_before"), ("outcome", "expiry_after")):
+        rows = rows.withColumn("policy_expiration_date", F.col(expiry)).withColumn(name, C.outcome(F.col("matched")))
     return rows.select(
         "claim_id", "account_id", "submitted_at", "record_ts", "amount_of_loss", "update_id", "outcome_before", "outcome"
     )
