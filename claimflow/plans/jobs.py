@@ -28,7 +28,7 @@ from claimflow.plans import messages as M
 from claimflow.plans import profiling as P
 from claimflow.plans.pipeline import STORED_SCHEMAS, publish_tables, read_output, run_batch
 from claimflow.schemas import CLAIM_FIELDS, CLAIMS, CUSTOMER_VERSIONS, ENRICHED_COLUMNS, WINDOW_SUMS
-from claimflow.session import checkpoint_root, new_run_dir, remove_run_dir, use_utc
+from claimflow.session import case_sensitive_session, checkpoint_root, new_run_dir, remove_run_dir, use_utc
 from claimflow.sources import avro, sinks
 from claimflow.sources.avro_messages import read_messages, write_messages
 from claimflow.sources.ddl import drop_table, point_table
@@ -155,8 +155,13 @@ def customer_log_compaction(
 
 
 def cast_account_ids(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Change-feed account ids as 32-bit integers, one row per change."""
-    (cdc,) = _tables(spark, source_dir, "customers_cdc")
+    """Change-feed account ids as 32-bit integers, one row per change.
+
+    The source column and its integer form differ in name by case alone, so the
+    result belongs to a session of its own, from which it can be stored.
+    """
+    use_utc(spark)
+    (cdc,) = _tables(case_sensitive_session(spark), source_dir, "customers_cdc")
     return K.distinct_changes(cdc).select("seq", "ACCOUNT_ID", to_int32("ACCOUNT_ID").alias("account_id"))
 
 

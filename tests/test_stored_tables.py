@@ -145,3 +145,13 @@ def test_erasure_leaves_no_file_with_the_data(spark, sf0001):
 def _list(spark, path):
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+
+
+def test_cast_account_ids_can_be_stored(spark, sf0001):
+    cast = jobs.cast_account_ids(spark, sf0001)
+    path = new_run_dir(spark, "cast-ids")
+    cast.write.parquet(path)
+    stored = cast.sparkSession.read.parquet(path)
+    assert stored.columns == ["seq", "ACCOUNT_ID", "account_id"]
+    assert stored.count() == cast.count() > 0
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
