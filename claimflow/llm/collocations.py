@@ -2,9 +2,10 @@
 
 A phrase found often enough in the whole corpus is found, in at least one of
 ``shards`` parts of it, with its share of that support. So every shard is mined
-completely at the lowered support, and what is frequent in any of them is then
-counted over the whole corpus. The first step works on hashes: its result is a
-bitmap of fixed size that holds every phrase worth counting and a few others.
+completely at the lowered support, and what is frequent in any of them is kept if
+the counts of all shards together reach the whole support. These steps work on
+hashes: their result is a bitmap of fixed size that holds every frequent phrase
+and a few others, which are then counted over the whole corpus.
 """
 
 from __future__ import annotations
@@ -20,17 +21,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.llm.storage import Stage
-from claimflow.llm.words import byte_table, hash_words, mix, pieces, window_hashes
+from claimflow.llm.words import byte_table, distinct, hash_words, mix, pieces, window_hashes
 
 BREAKS = b".,;:!?\n\x0b\f\r"
 _WORDS = byte_table(b" \t" + BREAKS)
 _BREAK = np.isin(np.arange(256), list(BREAKS))
 
 # Bits of a phrase's key while shards are mined. Phrases that share a key are
-# taken for one, so at worst some are counted that are not frequent.
-KEY_BITS = 48
+# taken for one, so at worst some are counted that are not frequent. The fewer
+# bits, the fewer bytes the sorted keys take.
+KEY_BITS = 35
 
-# Bits of the bitmap of locally frequent phrases: 32 MB at any input size.
+# Bits of the bitmap of frequent phrases: 32 MB at any input size.
 FILTER_BITS = 28
 
 # Text whose phrases are sorted together in one task, and keys held by a task.
@@ -70,7 +72,7 @@ def _unpack(data: bytes) -> np.ndarray:
 
 
 def frequent_filter(texts: DataFrame, longest: int, support: int, shards: int, filter_bits: int = FILTER_BITS) -> bytes:
-    """Bitmap, by the first bits of their keys, of the phrases frequent in at least one shard.
+    """Bitmap, by the first bits of their keys, of the phrases found ``support`` times or more.
 
     A shard is every ``shards``-th partition of the input. Keys are dealt by their
     first bits, so that every task finds all frequent phrases of its range.
@@ -82,9 +84,9 @@ def frequent_filter(texts: DataFrame, longest: int, support: int, shards: int, f
 
     def sorted_keys(held: list[np.ndarray]) -> pa.RecordBatch:
         keys = np.sort(np.concatenate(held))
-        # More repeats than the local support say nothing new.
+        # More repeats than the support say nothing new.
         new = np.ones(len(keys), bool)
-        np.not_equal(keys[local:], keys[:-local], out=new[local:])
+        np.not_equal(keys[support:], keys[:-support], out=new[support:])
         keys = keys[new]
         cuts = np.searchsorted(keys, np.arange(1, buckets, dtype=np.uint64) << np.uint64(KEY_BITS - bucket_bits))
         parts = [(b, _pack(part)) for b, part in enumerate(np.split(keys, cuts)) if len(part)]
@@ -106,12 +108,16 @@ def frequent_filter(texts: DataFrame, longest: int, support: int, shards: int, f
 
     def mine(key: tuple, rows: pa.Table) -> pa.Table:
         bucket, bits = key[0].as_py(), np.zeros(1 << (filter_bits - bucket_bits), bool)
+        mined, often = [], []
         for shard in rows["shard"].unique():
-            mined = rows.filter(pa.compute.equal(rows["shard"], shard))["keys"]
-            keys = np.sort(np.concatenate([_unpack(part.as_buffer()) for part in mined]))
-            often = keys[local - 1 :][keys[local - 1 :] == keys[: len(keys) - local + 1]]
-            places = (often >> np.uint64(KEY_BITS - filter_bits)).astype(np.int64)
-            bits[places - bucket * len(bits)] = True
+            parts = rows.filter(pa.compute.equal(rows["shard"], shard))["keys"]
+            keys = np.sort(np.concatenate([_unpack(part.as_buffer()) for part in parts]))
+            mined.append(keys)
+            often.append(keys[local - 1 :][keys[local - 1 :] == keys[: len(keys) - local + 1]])
+        found = distinct(np.concatenate(often))
+        total = sum(np.searchsorted(keys, found, "right") - np.searchsorted(keys, found) for keys in mined)
+        places = (found[total >= support] >> np.uint64(KEY_BITS - filter_bits)).astype(np.int64)
+        bits[places - bucket * len(bits)] = True
         return pa.table({"bucket": pa.array([bucket], pa.int32()), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
 
     mined = texts.mapInArrow(collect_keys, "bucket int, shard int, keys binary").groupBy("bucket").applyInArrow(mine, "bucket int, bits binary")
@@ -135,7 +141,7 @@ def count_phrases(texts: DataFrame, bitmap: bytes, longest: int) -> DataFrame:
             names = batch.column("lang").to_pylist()
             for data, begin, stop, row, counts, found in _phrases(batch, longest, 1_000_000):
                 text = data.tobytes().lower()
-                langs, sizes, phrases, totals = [], [], [], []
+                langs, phrases, totals = [], [], []
                 for size, (keys, starts) in enumerate(found, 1):
                     place = (keys >> shift).astype(np.int64)
                     hit = (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
@@ -144,7 +150,6 @@ def count_phrases(texts: DataFrame, bitmap: bytes, longest: int) -> DataFrame:
                     spans = zip(begin[first].tolist(), stop[first + size - 1].tolist(), strict=True)
                     phrases += [text[a:b] if size == 1 else b" ".join(text[a:b].split()) for a, b in spans]
                     langs += [names[i] for i in row[first].tolist()]
-                    sizes += [size] * len(at)
                     totals += n.tolist()
                 if len(row):
                     start = row[0]
@@ -152,13 +157,13 @@ def count_phrases(texts: DataFrame, bitmap: bytes, longest: int) -> DataFrame:
                     for i in np.flatnonzero(present):
                         langs.append(names[start + i])
                         totals.append(int(present[i]))
-                    sizes += [0] * int(np.count_nonzero(present))
                     phrases += [b""] * int(np.count_nonzero(present))
-                columns = [pa.array(langs, pa.string()), pa.array(sizes, pa.int32()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(totals, pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "n"])
+                columns = [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(totals, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
 
-    counted = texts.mapInArrow(count, "lang string, words int, phrase string, n long")
-    return counted.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return counted.select("lang", words.alias("words"), "phrase", "n")
 
 
 def cut_score(a: Column, left: Column, right: Column) -> Column:
@@ -167,8 +172,8 @@ def cut_score(a: Column, left: Column, right: Column) -> Column:
     return F.call_function("div", wide(a) * wide(a) * F.lit(1_000_000).cast("decimal(7,0)"), wide(left) * wide(right)).cast("long")
 
 
-def _lowest_cuts(counts: DataFrame, longest: int) -> DataFrame:
-    """Every phrase of two words or more with the cut that scores lowest: ``a``, ``l``, ``r``, ``score``."""
+def _lowest_cuts(candidates: DataFrame, counts: DataFrame, longest: int) -> DataFrame:
+    """Every candidate with the cut that scores lowest: ``a``, ``l``, ``r``, ``score``."""
     words = F.split("phrase", " ")
     part = lambda start, size: F.array_join(F.slice(words, start, size), " ")
     cuts = F.transform(
@@ -178,7 +183,7 @@ def _lowest_cuts(counts: DataFrame, longest: int) -> DataFrame:
             F.struct(k.alias("k"), F.lit(1).alias("side"), part(k + 1, F.col("words") - k).alias("part")),
         ),
     )
-    asked = counts.where("words >= 2").select("lang", "phrase", F.col("n").alias("a"), F.inline(F.flatten(cuts)))
+    asked = candidates.select("lang", "phrase", F.col("n").alias("a"), F.inline(F.flatten(cuts)))
     parts = counts.where(F.col("words").between(1, longest - 1)).select("lang", F.col("phrase").alias("part"), F.col("n").alias("count"))
     found = asked.join(parts.hint("merge"), ["lang", "part"])
     sides = {f"{side}{k}": F.max(F.when((F.col("k") == k) & (F.col("side") == i), F.col("count"))) for k in range(1, longest) for i, side in enumerate("lr")}
@@ -235,10 +240,11 @@ def mine_collocations(
     counted = count_phrases(texts, bitmap, longest)
     counts = stage.keep(counted.where((F.col("words") == 0) | (F.col("n") >= support)))
 
-    scored = _lowest_cuts(counts, longest)
+    candidates = counts.where("words >= 2")
     if longest > 2:
-        covered = F.coalesce(100 * F.col("longer") >= inside_percent * F.col("a"), F.lit(False))
-        scored = scored.join(_inside_longer(counts, longest), ["lang", "phrase"], "left").where(~covered).drop("longer")
+        covered = F.coalesce(100 * F.col("longer") >= inside_percent * F.col("n"), F.lit(False))
+        candidates = candidates.join(_inside_longer(counts, longest), ["lang", "phrase"], "left").where(~covered).drop("longer")
+    scored = _lowest_cuts(candidates, counts, longest)
     # The best of a language are among the best of its parts, so no task ranks them all.
     best = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     dealt = scored.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANK_PARTS)))

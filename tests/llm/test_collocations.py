@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimflow.llm.collocations import _pack, _unpack, cut_score, mine_collocations
+from claimflow.llm.collocations import _pack, _unpack, cut_score, frequent_filter, mine_collocations
 from tests.llm.rows import WORDS
 
 SCHEMA = "text string, lang string, n long, rank string, part int"
@@ -60,6 +60,13 @@ def test_collocations_equal_a_plain_count(spark, shards, filter_bits, top):
     assert sorted(map(tuple, got.collect())) == expected(docs, 10, top)
 
 
+def test_only_phrases_frequent_in_the_whole_corpus_are_counted(spark):
+    """Nine in one shard are more than its share of ten, but not ten."""
+    texts = lambda n: spark.createDataFrame([("en", "ice tea")] * n, "lang string, text string").coalesce(1)
+    bits = lambda n: int.from_bytes(frequent_filter(texts(n), 3, 10, 4, 16)).bit_count()
+    assert (bits(9), bits(10)) == (0, 3)
+
+
 def test_empty_table(spark):
     assert mine_collocations(spark.createDataFrame([], SCHEMA), filter_bits=10).count() == 0
 
